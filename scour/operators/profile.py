@@ -186,3 +186,35 @@ def column_counts(df: DataFrame, approx: bool = False, rsd: float = 0.02) -> Dat
             (F.lit(100.0) - null_pct).alias("completeness"),
         )
     )
+
+
+def robust_stats(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True) -> DataFrame:
+    """Per long or double column: q1, median, q3 (linear interpolation at
+    p * (n - 1); infinities are values), iqr, row_count (all rows) and values
+    (non-null count). ``exact=False`` uses a bounded-memory sketch instead."""
+    from scour.operators.quantiles import approx_quantiles, exact_quantiles
+
+    fields = [
+        f
+        for f in df.schema.fields
+        if isinstance(f.dataType, INTEGRAL_TYPES + FLOAT_TYPES) and (columns is None or f.name in columns)
+    ]
+    spark = df.sparkSession
+    names = spark.createDataFrame([(f.name, i) for i, f in enumerate(fields)], "col_name string, _i int")
+    values = melt(df.select(*[col(f.name) for f in fields])).select("col_name", F.col("num").alias("v"))
+    solver = exact_quantiles if exact else approx_quantiles
+    q = solver(values, ["col_name"], "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    rows = df.count()
+    return (
+        names.join(q, "col_name", "left")
+        .orderBy("_i")
+        .select(
+            "col_name",
+            "q1",
+            "median",
+            "q3",
+            (F.col("q3") - F.col("q1")).alias("iqr"),
+            F.lit(rows).cast("long").alias("row_count"),
+            F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("values"),
+        )
+    )
