@@ -24,13 +24,16 @@ def exact_quantiles(
     probs: Sequence[float],
     names: Sequence[str],
     buckets: int = 256,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per key with columns ``names`` (quantiles at ``probs``) and
-    ``n`` (non-null values). ``values`` holds (keys..., value) rows; nulls are
-    ignored, NaN must already be removed. Keys with no value are absent."""
+    ``n`` (non-null values). ``values`` holds (keys..., value) rows, each
+    counted ``weight`` times when given (value counts); nulls are ignored,
+    NaN must already be removed. Keys with no value are absent."""
     keys = list(keys)
     v = F.col(value)
-    vc = values.where(v.isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_cnt"))
+    count = F.sum(weight) if weight else F.count("*")
+    vc = values.where(v.isNotNull()).groupBy(*keys, value).agg(count.cast("long").alias("_cnt"))
     fractions = [i / buckets for i in range(1, buckets)]
     splits = vc.groupBy(*keys).agg(
         F.percentile_approx(value, fractions, 10000).alias("_splits"),
