@@ -215,3 +215,44 @@ def neg_rmse_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("quantity").cast("double") * parse_plain_number(F.col("unit_price"))).alias("p"),
     ).where(is_finite(F.col("y")) & is_finite(F.col("p")))
     return neg_rmse(scored, "y", "p")
+
+
+def temporal_profile_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lag-1 autocorrelation of each numeric ledger column in sale-time order
+    (ties by entry id, arrival time, value)."""
+    from scour.operators.diagnose import temporal_profile
+
+    return temporal_profile(_ledger(spark, data_dir), tie_breakers=["entry_id", "recorded_at"])
+
+
+def forward_fill_ledger_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry each product's last known unit price forward in sale-time order
+    into rows whose price is missing or unparsable. Rows without a product or
+    a sale time are never filled and never carry. The fill runs in daily
+    buckets of sale time, so one best-selling product is not one task."""
+    from scour.operators.ordered import fill_forward
+
+    ledger = _ledger(spark, data_dir)
+    base = ledger.select(
+        "entry_id",
+        "recorded_at",
+        "product_name",
+        parse_mixed_timestamp(F.col("sale_date")).alias("sale_ts"),
+        parse_plain_number(F.col("unit_price")).alias("_price"),
+    )
+    eligible = F.col("product_name").isNotNull() & F.col("sale_ts").isNotNull()
+    filled = fill_forward(
+        base.where(eligible),
+        ["product_name"],
+        ["sale_ts", "entry_id", "recorded_at"],
+        F.date_trunc("day", F.col("sale_ts")),
+        "_price",
+        "unit_price",
+    )
+    filled = filled.select(
+        "entry_id", "recorded_at", "product_name", "sale_ts", "unit_price", (F.col("_price").isNull() & F.col("unit_price").isNotNull()).alias("filled")
+    )
+    rest = base.where(~eligible).select(
+        "entry_id", "recorded_at", "product_name", "sale_ts", F.col("_price").alias("unit_price"), F.lit(False).alias("filled")
+    )
+    return filled.unionByName(rest)
