@@ -1,11 +1,14 @@
 """Parsing dates written in mixed layouts.
 
-Each layout is matched by a regular expression that fixes the digit counts,
-and the captured parts go to ``try_make_timestamp_ntz``, which rejects dates
-that do not exist (30 February) instead of rolling them over.
+The layouts are told apart by their separators and digit counts, so at most
+one matches a text. Each non-ISO layout is first rewritten into ISO order
+(``y-M-d``) with ``regexp_replace``; the digit groups are then extracted once
+at fixed positions, the calendar is checked explicitly (30 February is
+rejected, not rolled over) and ``make_timestamp_ntz`` builds the value. The
+expression stays small, so it compiles inside whole-stage code.
 """
 
-import re
+from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,54 +17,48 @@ from pyspark.sql import functions as F
 # white-space character: the shape of a date written without a time of day.
 DATE_LIKE_PATTERN = r"^\d{1,4}[-/.\s]\d{1,2}[-/.\s]\d{1,4}$"
 
-# Layouts tried in order; the first that yields a real date and time wins.
-# Each entry: regex with named parts, and the order of (year, month, day)
-# among the first three groups. Month-first comes before day-first.
-_LAYOUTS = (
-    (r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$", ("y", "M", "d")),
-    (r"^(\d{4})-(\d{1,2})-(\d{1,2})$", ("y", "M", "d")),
-    (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", ("M", "d", "y")),
-    (r"^(\d{4})/(\d{1,2})/(\d{1,2})$", ("y", "M", "d")),
-    (r"^(\d{1,2})\.(\d{1,2})\.(\d{4})$", ("d", "M", "y")),
-)
+_TIME = r" \d{1,2}:\d{1,2}:\d{1,2}"
 
-# Layouts accepted when checking that a whole column holds dates: the date
-# part in any of four layouts, optionally followed by a time of day.
-_TYPE_CHECK_LAYOUTS = (
-    (r"^(\d{4})-(\d{1,2})-(\d{1,2})(?: (\d{1,2}):(\d{1,2}):(\d{1,2}))?$", ("y", "M", "d")),
-    (r"^(\d{4})/(\d{1,2})/(\d{1,2})(?: (\d{1,2}):(\d{1,2}):(\d{1,2}))?$", ("y", "M", "d")),
-    (r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{1,2}):(\d{1,2}))?$", ("M", "d", "y")),
-    (r"^(\d{1,2})\.(\d{1,2})\.(\d{4})(?: (\d{1,2}):(\d{1,2}):(\d{1,2}))?$", ("d", "M", "y")),
+# Parsing: y-M-d with or without a time of day, M/d/y, y/M/d and d.M.y
+# (month-first before day-first); y has 4 digits, the other parts 1 or 2.
+PARSE_REWRITES = (
+    (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", "$3-$1-$2"),
+    (r"^(\d{4})/(\d{1,2})/(\d{1,2})$", "$1-$2-$3"),
+    (r"^(\d{1,2})\.(\d{1,2})\.(\d{4})$", "$3-$2-$1"),
+)
+PARSE_ISO = r"^\d{4}-\d{1,2}-\d{1,2}(" + _TIME + ")?$"
+
+# Whole-column date check: the four date layouts, each optionally followed
+# by a time of day.
+CHECK_REWRITES = (
+    (r"^(\d{1,2})/(\d{1,2})/(\d{4})((?:" + _TIME + ")?)$", "$3-$1-$2$4"),
+    (r"^(\d{4})/(\d{1,2})/(\d{1,2})((?:" + _TIME + ")?)$", "$1-$2-$3$4"),
+    (r"^(\d{1,2})\.(\d{1,2})\.(\d{4})((?:" + _TIME + ")?)$", "$3-$2-$1$4"),
 )
 
 
-def _layout_value(t: Column, pattern: str, order) -> Column:
-    parts = {name: F.regexp_extract(t, pattern, i + 1).cast("int") for i, name in enumerate(order)}
-
-    has_time = re.compile(pattern).groups >= 6
-
-    def time_part(i):
-        if not has_time:
-            return F.lit(0)
-        g = F.regexp_extract(t, pattern, i)
-        return F.when(g == "", F.lit(0)).otherwise(g.cast("int"))
-
-    ts = F.try_make_timestamp_ntz(
-        parts["y"], parts["M"], parts["d"], time_part(4), time_part(5), time_part(6).cast("decimal(16,6)")
-    )
-    return F.when(t.rlike(pattern), ts)
+def _parse(c: Column, rewrites) -> Column:
+    t = F.trim(c)
+    for pattern, replacement in rewrites:
+        t = F.regexp_replace(t, pattern, replacement)
+    digits = F.regexp_extract_all(t, F.lit(r"\d+"), 0)
 
+    def part(i: int) -> Column:
+        return F.coalesce(F.try_element_at(digits, F.lit(i)).cast("int"), F.lit(0))
 
-def _parse(c: Column, layouts) -> Column:
-    t = F.trim(c)
-    return F.coalesce(*[_layout_value(t, p, o) for p, o in layouts])
+    y, m, d = part(1), part(2), part(3)
+    hh, mi, ss = part(4), part(5), part(6)
+    month_ok = (y >= 1) & (m >= 1) & (m <= 12)
+    last_day = F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
+    valid = t.rlike(PARSE_ISO) & month_ok & (d >= 1) & (d <= last_day) & (hh <= 23) & (mi <= 59) & (ss <= 59)
+    return F.when(F.coalesce(valid, F.lit(False)), F.make_timestamp_ntz(y, m, d, hh, mi, ss))
 
 
 def parse_mixed_timestamp(c: Column) -> Column:
     """Timestamp (without zone) of text in the supported layouts, else null."""
-    return _parse(c, _LAYOUTS)
+    return _parse(c, PARSE_REWRITES)
 
 
 def parses_as_date(c: Column) -> Column:
     """True where the text is a date (optionally with a time) in a known layout."""
-    return _parse(c, _TYPE_CHECK_LAYOUTS).isNotNull()
+    return _parse(c, CHECK_REWRITES).isNotNull()

@@ -150,15 +150,17 @@ def impute_mode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _replace(df, exprs)
 
 
-def impute_constant(df: DataFrame, column: str, value: str) -> DataFrame:
+def impute_constant(df: DataFrame, column: str, value: str, widen: bool = True) -> DataFrame:
     """Fill nulls with ``value`` (given as text) cast to the column type.
 
     When the text does not fit the type, the column is widened to text and
-    filled with the raw value."""
+    filled with the raw value, or with ``widen=False`` it is an error."""
     f = _field(df, column)
     cast = F.lit(value).try_cast(f.dataType)
     probe = df.sparkSession.range(1).select(cast.alias("v")).first()["v"]
     if probe is None and value is not None:
+        if not widen:
+            raise CleaningError(f"{value!r} does not fit column {column!r} of type {f.dataType.simpleString()}")
         expr = F.coalesce(col(column).cast("string"), F.lit(value))
     else:
         expr = F.coalesce(col(column), cast)
