@@ -37,23 +37,36 @@ CHECK_REWRITES = (
 )
 
 
-def _parse(c: Column, rewrites) -> Column:
-    t = F.trim(c)
-    for pattern, replacement in rewrites:
-        t = F.regexp_replace(t, pattern, replacement)
-    digits = F.regexp_extract_all(t, F.lit(r"\d+"), 0)
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body`` (a one-element
+    ``transform``), so a costly sub-expression is never recomputed, even where
+    Spark does not eliminate common subexpressions (filters)."""
+    return F.element_at(F.transform(F.array(value), body), 1)
 
+
+def _from_parts(p: Column) -> Column:
     def part(i: int) -> Column:
-        return F.coalesce(F.try_element_at(digits, F.lit(i)).cast("int"), F.lit(0))
+        return F.coalesce(F.try_element_at(p, F.lit(i)).cast("int"), F.lit(0))
 
     y, m, d = part(1), part(2), part(3)
     hh, mi, ss = part(4), part(5), part(6)
     month_ok = (y >= 1) & (m >= 1) & (m <= 12)
     last_day = F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
-    valid = t.rlike(PARSE_ISO) & month_ok & (d >= 1) & (d <= last_day) & (hh <= 23) & (mi <= 59) & (ss <= 59)
+    valid = month_ok & (d >= 1) & (d <= last_day) & (hh <= 23) & (mi <= 59) & (ss <= 59)
     return F.when(F.coalesce(valid, F.lit(False)), F.make_timestamp_ntz(y, m, d, hh, mi, ss))
 
 
+def _parse(c: Column, rewrites) -> Column:
+    t = F.trim(c)
+    for pattern, replacement in rewrites:
+        t = F.regexp_replace(t, pattern, replacement)
+
+    def on_text(s: Column) -> Column:
+        return F.when(s.rlike(PARSE_ISO), _let(F.regexp_extract_all(s, F.lit(r"\d+"), 0), _from_parts))
+
+    return _let(t, on_text)
+
+
 def parse_mixed_timestamp(c: Column) -> Column:
     """Timestamp (without zone) of text in the supported layouts, else null."""
     return _parse(c, PARSE_REWRITES)
