@@ -29,8 +29,11 @@ LINES_SCHEMA = T.StructType(
     ]
 )
 
-# A field: wholly quoted (doubled quotes inside), or anything up to a comma.
-FIELD_PATTERN = r'(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)'
+# A field with the comma before it: wholly quoted (doubled quotes inside,
+# ending at a comma or the end), or anything up to the next comma. Records
+# are matched with a comma put in front, so every match consumes at least
+# one character and an empty first field is never skipped.
+FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*"(?=,|$)|[^,]*)'
 # Lines per bucket for the running sums inside one file.
 LINES_PER_BUCKET = 65536
 
@@ -41,7 +44,7 @@ def _bucket():
 
 def split_fields(text):
     """Array of field texts of a record, quotes removed, never trimmed."""
-    return F.transform(F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1), _unquote)
 
 
 def _unquote(f):
