@@ -17,10 +17,17 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "scour") -> SparkSession:
-    """A local session with the settings the library is tuned for."""
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "scour", checkpoint_dir: str | None = None
+) -> SparkSession:
+    """A local session with the settings the library is tuned for.
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir`` (a core setting that
+    cannot change once the session runs)."""
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config(_CHECKPOINT_KEY, checkpoint_dir)
     spark = (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -36,27 +43,30 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "scour
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for tables this library writes.
 
-    Reads ``spark.checkpoint.dir`` from the session. When it is unset on a
-    local master, a new temporary folder is made and recorded in the session
-    (and as the checkpoint folder); on a cluster an unset value is an error,
-    since a machine-local folder would not be shared.
+    Reads ``spark.checkpoint.dir`` from the session (or the checkpoint folder
+    set on the context). When neither is set on a local master, one new
+    temporary folder per application is used and made the checkpoint folder;
+    on a cluster that is an error, since a machine-local folder would not be
+    shared by the executors.
     """
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="scour-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-        spark.sparkContext.setCheckpointDir(root)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
+    if root:
+        return root
+    master = sc.master or ""
+    if not master.startswith("local"):
+        raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder shared by all executors")
+    app = sc.applicationId
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="scour-")
+        sc.setCheckpointDir(_LOCAL_ROOTS[app])
+    return _LOCAL_ROOTS[app]
 
 
 def new_output_path(spark: SparkSession, name: str) -> str:

@@ -8,11 +8,7 @@ from scour.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = local_session(cores=4, shuffle_partitions=4, app="scour-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        d = tempfile.mkdtemp(prefix="scour-test-")
-        s.conf.set("spark.checkpoint.dir", d)
-        s.sparkContext.setCheckpointDir(d)
+    s = local_session(cores=4, shuffle_partitions=4, app="scour-tests", checkpoint_dir=tempfile.mkdtemp(prefix="scour-test-"))
     yield s
     s.stop()
 
