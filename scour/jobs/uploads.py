@@ -48,13 +48,22 @@ def upload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_parquet(q, new_output_path(spark, "upload_quarantine"))
 
 
+def parsed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept data rows of every file, parsed once and written to the work
+    folder; reports read this table instead of re-running the parser for
+    each of their branches."""
+    rows = csv_lines.data_rows(upload_lines(spark, data_dir))
+    return write_parquet(rows, new_output_path(spark, "upload_rows"))
+
+
 def null_token_cells(cells: DataFrame) -> DataFrame:
     """Cells whose value equals a null token exactly become null."""
     return cells.withColumn("value", F.when(~F.col("value").isin(list(NULL_TOKENS)), F.col("value")))
 
 
-def normalized_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return null_token_cells(csv_lines.parse_lenient(upload_lines(spark, data_dir)))
+def normalized_cells(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
+    rows = rows if rows is not None else parsed_rows(spark, data_dir)
+    return null_token_cells(csv_lines.cells_from_rows(rows))
 
 
 def normalize_upload_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,16 +100,16 @@ def upload_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.column_statistics(cells, _columns(cells), KEYS, order="row_no")
 
 
-def _rows_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = csv_lines.data_rows(upload_lines(spark, data_dir))
+def _rows_frame(rows: DataFrame) -> DataFrame:
     values = F.transform("values", lambda v: F.when(~v.isin(list(NULL_TOKENS)), v))
     return rows.select("file_id", values.alias("values"), F.size("names").alias("columns"))
 
 
 def statistics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = _typed_cells(normalized_cells(spark, data_dir))
+    rows = parsed_rows(spark, data_dir)
+    cells = _typed_cells(normalized_cells(spark, data_dir, rows))
     types = semantic_types(cells, _columns(cells), KEYS, order="row_no").select("file_id", "semantic_type")
-    return reports.dataset_summary(_rows_frame(spark, data_dir), ["file_id"], types)
+    return reports.dataset_summary(_rows_frame(rows), ["file_id"], types)
 
 
 def upload_statistics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,12 +123,13 @@ def upload_diagnostic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per uploaded column: storage class, missing share, constant flag,
     skewness and kurtosis or category cardinality, with file totals; stored
     as a report table partitioned by file."""
-    cells = _typed_cells(normalized_cells(spark, data_dir))
+    rows = parsed_rows(spark, data_dir)
+    cells = _typed_cells(normalized_cells(spark, data_dir, rows))
     types = infer_cell_types(cells, KEYS)
     columns = _columns(cells).join(types, KEYS)
     diag = reports.column_diagnostics(cells, columns, KEYS)
     totals = reports.dataset_summary(
-        _rows_frame(spark, data_dir), ["file_id"], columns.select("file_id", F.lit("text").alias("semantic_type"))
+        _rows_frame(rows), ["file_id"], columns.select("file_id", F.lit("text").alias("semantic_type"))
     ).select(
         "file_id",
         F.col("rows").alias("row_count"),

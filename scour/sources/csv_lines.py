@@ -122,7 +122,11 @@ def data_rows(lines: DataFrame) -> DataFrame:
 def parse_lenient(lines: DataFrame) -> DataFrame:
     """One row per kept data row and header column: file_id, row_no,
     line_no, col_pos (from 1), col_name, value (null only where padded)."""
-    rows = data_rows(lines)
+    return cells_from_rows(data_rows(lines))
+
+
+def cells_from_rows(rows: DataFrame) -> DataFrame:
+    """Explode data rows (file_id, row_no, line_no, names, values) into cells."""
     return rows.select(
         "file_id",
         "row_no",
