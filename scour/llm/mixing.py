@@ -70,10 +70,12 @@ def mix_sources(
     weights: Sequence[float] = (5, 2, 1),
     max_repeats: float = 3,
     seed: int = 42,
+    carry: Sequence[str] | None = None,
 ) -> DataFrame:
     """How often the mix takes each document.
 
-    Returns one row per input row: ``doc`` (struct of all input columns), ``size``
+    Returns one row per input row: ``doc`` (struct of the columns to
+    ``carry``, all by default; texts that aren't carried aren't shuffled), ``size``
     (words), ``source_size``, ``target`` (words wanted of its source) and
     ``copies``. A null source is a source of its own, sorted last; null and empty
     texts have size 0 and are taken as often as others of their source; a source
@@ -82,7 +84,7 @@ def mix_sources(
     """
     source = F.col(f"`{source_col}`")
     sized = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+        F.struct(*[F.col(f"`{c}`") for c in carry or docs.columns]).alias("doc"),
         F.when(source.isNull(), "1").otherwise(F.concat(F.lit("0"), source.cast("string"))).alias("key"),
         word_count(F.col(f"`{text_col}`")).alias("size"),
         F.pmod(F.xxhash64(F.col(f"`{id_col}`")), F.lit(BUCKETS)).cast("int").alias("bucket"),

@@ -15,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scour.llm.shared import bind
+
 EMAIL = r"(?<![\w.+%-])[\w.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 DATE = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\d/-]|\.\d)"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)"
@@ -29,11 +31,6 @@ _WALK = 64
 _FIRST_DAY, _DAYS = "1900-01-01", 73_049
 
 
-def _bind(value: Column, then: Callable[[Column], Column]) -> Column:
-    """``then(value)``, with ``value`` computed once however often it is used."""
-    return F.transform(F.array(value), then)[0]
-
-
 def _feistel(value: Column, high: Column, low: Column, key: str) -> Column:
     """Keyed permutation of the pairs (a, b) with a < high and b < low."""
 
@@ -116,7 +113,7 @@ def _date(match: Column, key: str) -> Column:
         )
         return F.when(day.between(0, _DAYS - 1), written).otherwise(match)
 
-    return _bind(layout, replace)
+    return bind(layout, replace)
 
 
 def _address(match: Column, key: str) -> Column:
@@ -125,7 +122,7 @@ def _address(match: Column, key: str) -> Column:
         octets = [F.floor(new["a"] / 256), new["a"] % 256, F.floor(new["b"] / 256), new["b"] % 256]
         return F.when(F.array_max(parts) < 256, F.concat_ws(".", *octets)).otherwise(match)
 
-    return _bind(F.split(match, r"\.").cast("array<int>"), replace)
+    return bind(F.split(match, r"\.").cast("array<int>"), replace)
 
 
 def _ssn(match: Column, key: str) -> Column:
@@ -145,17 +142,17 @@ def _phone(match: Column, key: str) -> Column:
         shape = "^[2-9]..[2-9]......$"
         return _permute_digits(digits, key, lambda d: ~digits.rlike(shape) | d.rlike(shape))
 
-    new = _bind(F.regexp_replace(rest, r"\D", ""), replace)
+    new = bind(F.regexp_replace(rest, r"\D", ""), replace)
     return F.when(F.length(F.regexp_replace(match, r"\D", "")) <= 15, F.concat(country, _with_digits(rest, new))).otherwise(match)
 
 
 def _card(match: Column, key: str) -> Column:
     def replace(digits: Column) -> Column:
         n = F.length(digits)
-        payload = _bind(F.concat(F.left(digits, F.lit(1)), _permute_digits(F.substr(digits, F.lit(2), n - 2), key)), lambda p: F.concat(p, _check_digit(p)))
+        payload = bind(F.concat(F.left(digits, F.lit(1)), _permute_digits(F.substr(digits, F.lit(2), n - 2), key)), lambda p: F.concat(p, _check_digit(p)))
         return F.when(_check_digit(F.left(digits, n - 1)) == F.right(digits, F.lit(1)), _with_digits(match, payload)).otherwise(match)
 
-    return _bind(F.regexp_replace(match, r"\D", ""), replace)
+    return bind(F.regexp_replace(match, r"\D", ""), replace)
 
 
 def pseudonymise(text: Column, key: str) -> Column:
@@ -177,5 +174,5 @@ def pseudonymise(text: Column, key: str) -> Column:
         parts = F.zip_with(between, found, lambda gap, m: F.concat(gap, F.coalesce(m["new"], F.lit(""))))
         return F.struct(F.array_join(parts, "").alias("text"), F.aggregate(found, F.lit(0), lambda n, m: n + m["changed"]).alias("n_replaced"))
 
-    rewritten = _bind(F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), replace), rewrite)
+    rewritten = bind(F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), replace), rewrite)
     return F.when(text.rlike(_HINT), rewritten).otherwise(F.struct(text.alias("text"), F.lit(0).alias("n_replaced")))

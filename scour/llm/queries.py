@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scour.llm.fingerprints import compare_with_edits
+from scour.llm.language_model import score_texts
+from scour.llm.main_text import fit_weights, main_text_column
 from scour.llm.mixing import mix_sources
 from scour.llm.near_copies import near_copy_groups
+from scour.llm.neighbours import nearest_neighbours
 from scour.llm.packing import pack_documents
 from scour.llm.pseudonyms import pseudonymise
-from scour.llm.secrets import ACCESS_KEY, ASSIGNED, HEX, find_secrets, written
+from scour.llm.secret_scan import ACCESS_KEY, ASSIGNED, HEX, find_secrets, written
 from scour.llm.toxicity import fit_tagger, toxicity
 from scour.session import read_table
 
@@ -20,7 +24,7 @@ PSEUDONYM_KEY = "spark.scour.pseudonym.key"
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a weighted mix of all sources takes from each document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    return mix_sources(docs).select(
+    return mix_sources(docs, carry=["doc_id"]).select(
         "doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
     )
 
@@ -67,3 +71,31 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.regexp_count(kinds, F.lit(kind)).cast("long").alias(f"n_{kind}") for kind in basic]
     digest = F.sha2(written(F.filter("spans", lambda s: s["kind"].isin(*basic))), 256)
     return found.select(F.col("id").alias("doc_id"), *counts, digest.alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def extract_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every stored web page."""
+    pages = read_table(spark, data_dir, "pages")
+    text = main_text_column(F.col("html"), fit_weights(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and of an edited version, and how alike they are."""
+    compared = compare_with_edits(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return compared.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next"
+    )
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a language model that never saw a tenth of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scored = score_texts(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang"), ~held_out)
+    return scored.withColumn("train", ~F.col("train")).withColumnRenamed("train", "held_out")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,3 +28,8 @@ def word_count(text: Column) -> Column:
 def row_hash(df: DataFrame) -> Column:
     """64-bit hash of all columns of a row; equal rows have equal hashes."""
     return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+
+
+def bind(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), then)[0]

@@ -180,10 +180,10 @@ def fit_tagger(
         without = {label: {p: level(t - label, c - 1 + label, prior) for p, (t, c) in known.items()} for label in (0, 1)}
         taggers = {label: Tagger({p: k for p, k in levels.items() if k >= 0}) for label, levels in without.items()}
         for batch in batches:
-            found = [
-                [list(r) for _, r in runs(words, taggers[label].evidence(set(words)))]
-                for label, words in zip(batch["label"], batch["text"].str.lower().str.split())
-            ]
+            found = []
+            for label, text in zip(batch["label"], batch["text"]):
+                words = text.lower().split()
+                found.append([list(r) for _, r in runs(words, taggers[label].evidence(set(words)))])
             yield pd.DataFrame({"label": batch["label"], "runs": found})
 
     found = texts.mapInPandas(find, "label int, runs array<array<int>>").collect()
@@ -199,7 +199,10 @@ def toxicity(tagger: Tagger, text: Column, threshold: float = 0.5) -> Column:
     def of(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
             batch = batch.fillna("")
-            evidence = tagger.evidence(set().union(*[t.lower().split() for t in batch]))
+            words: set[str] = set()
+            for text in batch:
+                words.update(text.lower().split())
+            evidence = tagger.evidence(words)
             found = [tagger.score(t, evidence, threshold) for t in batch]
             yield pd.DataFrame({"score": [s for s, _ in found], "spans": [[{"start": a, "end": b} for a, b in x] for _, x in found]})
 
