@@ -127,7 +127,7 @@ def next_in_order(rows: DataFrame) -> DataFrame:
     firsts = ranged.withColumn("nth", F.row_number().over(inside)).where("nth = 1").select("part", "key")
     parts = Window.orderBy("part")  # a row for each range
     following = firsts.select("part", F.coalesce(F.lead("key").over(parts), F.first("key").over(parts)).alias("following"))
-    return ranged.withColumn("next_key", F.lead("key").over(inside)).join(following, "part").select("key", "n", F.coalesce("next_key", "following").alias("next_key"))
+    return ranged.withColumn("next_key", F.lead("key").over(inside)).join(following, "part").select("id", "key", "n", F.coalesce("next_key", "following").alias("next_key"))
 
 
 def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -143,11 +143,13 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
     texts = texts.withColumn("key", F.xxhash64("id", "text"))
     links = checkpointed(next_in_order(texts.select("id", "key", F.length("text").alias("n")).distinct()))
-    if links.count() < texts.count():
+    repeated = links.count() < texts.count()
+    # Both joins below use the same two columns, and so one shuffle of the texts.
+    texts = texts.select("key", "text").repartition("key")
+    if repeated:
         texts = texts.dropDuplicates(["key"])
-    texts = texts.repartition("key")  # both joins below use this one shuffle of the texts
-    wanted = links.select(F.col("next_key").alias("key"), F.col("key").alias("for"), F.floor(F.col("n") / 3).cast("int").alias("taken"))
-    heads = texts.join(wanted, "key").select(F.col("for").alias("key"), "taken", F.left("text", F.col("taken")).alias("head"), digests(F.col("text")).alias("next_keys"))
+    wanted = links.select(F.col("next_key").alias("key"), F.col("key").alias("for"), "id", F.floor(F.col("n") / 3).cast("int").alias("taken"))
+    heads = texts.join(wanted, "key").select(F.col("for").alias("key"), "id", "taken", F.left("text", F.col("taken")).alias("head"), digests(F.col("text")).alias("next_keys"))
     edited = F.concat(F.left("text", F.length("text") - F.col("taken")), "head")
     return (
         texts.join(heads, "key")
