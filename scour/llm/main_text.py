@@ -177,7 +177,7 @@ def main_text(page: str | None, weights: tuple[float, ...] = WEIGHTS) -> str:
 
 
 def fit_weights(pages: DataFrame, html_col: str = "html", max_pages: int = 2_000) -> tuple[float, ...]:
-    """Fit the classifier to blocks whose markup tells their purpose, from at most ``max_pages`` pages.
+    """Fit the classifier to blocks whose markup tells their purpose, from about ``max_pages`` pages.
 
     Pages are chosen by a hash of their markup. The fit starts from ``WEIGHTS`` and
     stays near them; without blocks of both kinds it returns them unchanged.
@@ -185,12 +185,15 @@ def fit_weights(pages: DataFrame, html_col: str = "html", max_pages: int = 2_000
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            if not len(batch):
+                continue
             rows = [(b.content, *b.features) for page in batch["html"] for b in blocks(page) if b.content != b.boilerplate]
             totals = pd.DataFrame(rows, columns=["content", *[f"x{i}" for i in range(len(WEIGHTS))]]).round(1)
             yield totals.groupby(list(totals.columns)).size().reset_index(name="n")
 
     page = F.col(f"`{html_col}`")
-    chosen = pages.where(page.isNotNull()).select(page.alias("html")).orderBy(F.xxhash64("html")).limit(max_pages)
+    share = F.lit(int(1_000_000 * min(1.0, max_pages / max(1, pages.count()))))
+    chosen = pages.where(page.isNotNull()).select(page.alias("html")).where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < share)
     columns = ", ".join(f"x{i} double" for i in range(len(WEIGHTS)))
     data = chosen.mapInPandas(examples, f"content boolean, {columns}, n long").toPandas()
     y, x, n = data["content"].to_numpy(dtype=float), data.iloc[:, 1:-1].to_numpy(dtype=float), data["n"].to_numpy(dtype=float)
