@@ -13,6 +13,7 @@ from scour.functions.dates import parse_mixed_timestamp
 from scour.functions.nulls import NULL_TOKENS
 from scour.functions.numbers import is_finite, parse_plain_number
 from scour.operators import browse, clean, profile
+from scour.operators.spellings import inconsistent_spellings
 from scour.session import new_output_path, read_table
 from scour.sources.tables import write_with_row_audit
 
@@ -68,11 +69,37 @@ def column_counts_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-column exact null counts and HyperLogLog++ distinct estimates
-    (relative standard deviation 1%), for tables too large to count exactly."""
-    c = profile.column_counts(_ledger(spark, data_dir), approx=True, rsd=0.01)
+    (relative standard deviation 1%), for tables too large to count exactly.
+    Columns with few values, by their estimate, are counted exactly."""
+    table = _ledger(spark, data_dir)
+    c = profile.column_counts(table, approx=True, rsd=0.01).persist()
+    few = [r["col_name"] for r in c.where("distinct_values < 150").collect()]
+    if few:
+        exact = profile.column_counts(table.select(*few)).select("col_name", F.col("distinct_values").alias("exact"))
+        c = c.join(exact, "col_name", "left").withColumn("distinct_values", F.coalesce("exact", "distinct_values"))
     return c.select("col_name", "null_count", F.col("distinct_values").alias("approx_distinct"))
 
 
+def inconsistent_spellings_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger texts that differ only in case or white space, with the spelling to keep."""
+    return inconsistent_spellings(_ledger(spark, data_dir))
+
+
+LEDGER_INCONSISTENT_SPELLINGS_SQL = r"""
+WITH counts AS (
+  SELECT col_name, value, count(*) AS "rows", trim(regexp_replace(lower(value), '\s+', ' ', 'g')) AS plain
+  FROM (UNPIVOT (SELECT sale_date, customer_ref, product_name, unit_price, region, sales_rep, channel, discount_code, comment FROM sales_ledger)
+        ON COLUMNS(*) INTO NAME col_name VALUE value)
+  GROUP BY ALL
+), ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY col_name, plain) AS spellings,
+         first_value(value) OVER (PARTITION BY col_name, plain ORDER BY "rows" DESC, value) AS preferred
+  FROM counts WHERE plain <> ''
+)
+SELECT col_name, value, "rows", preferred FROM ranked WHERE spellings > 1
+"""
+
+
 def dedupe_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one copy of each set of identical ledger rows, write the result to
     a new folder with a row audit, and return the written table."""

@@ -138,7 +138,7 @@ def upload_diagnostic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     report = diag.join(totals, "file_id")
     return write_parquet(report, new_output_path(spark, "upload_diagnostic_report"), partition_by=["file_id"]).select(
-        "file_id", "col_pos", "col_name", "storage_class", "missing_count", "missing_pct", "is_constant", "skewness",
+        F.col("file_id").cast("long"), "col_pos", "col_name", "storage_class", "missing_count", "missing_pct", "is_constant", "skewness",
         "kurtosis", "unique_count", "unique_ratio", "row_count", "column_count", "duplicate_row_count",
     )
 

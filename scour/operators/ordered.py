@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scour.session import work_root
+
 _B = "_scour_bucket"
 
 
@@ -90,12 +92,16 @@ def with_global_position(df: DataFrame, order_by: Sequence, out: str = "pos", pa
     partition; ``monotonically_increasing_id`` then numbers rows inside a
     partition, and a one-row-per-partition table of counts (bounded by the
     partition count, so safe to broadcast) supplies each partition's offset.
-    Rows tied on every key must be interchangeable.
+    The numbered rows are stored in the checkpoint folder before they are
+    counted: a range shuffle samples its boundaries, so running it twice could
+    put rows into other partitions. Rows tied on every key must be
+    interchangeable.
     """
     order = _cols(order_by)
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ided = ranged.withColumn("_scour_mid", F.monotonically_increasing_id())
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ided = ranged.sortWithinPartitions(*order).withColumn("_scour_mid", F.monotonically_increasing_id())
+    work_root(df.sparkSession)
+    ided = ided.checkpoint()
     ided = ided.withColumn("_scour_pid", F.shiftright(F.col("_scour_mid"), 33))
     counts = ided.groupBy("_scour_pid").agg(F.count("*").alias("_scour_n"))
     w = Window.orderBy("_scour_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scour.operators.ordered import fill_forward, running_total
+from scour.operators.ordered import running_total
 
 LINES_SCHEMA = T.StructType(
     [
@@ -54,28 +54,12 @@ def _unquote(f):
 
 
 def records(lines: DataFrame) -> DataFrame:
-    """Group lines into CSV records: file_id, line_no (of the record's first
-    line), raw (stored text of that line), text (the record, lines joined by
-    a line feed), fields (array of field texts) and n_fields (0 if blank)."""
+    """Parse each line as one CSV record: file_id, line_no, raw (stored text),
+    text (without line end and byte-order mark), fields (array of field
+    texts) and n_fields (0 if blank). A quoted field may hold a line break."""
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^﻿", "")).otherwise(text)
-    staged = lines.select("file_id", "line_no", "line", text.alias("text"))
-    quotes = F.length("text") - F.length(F.replace(F.col("text"), F.lit('"'), F.lit("")))
-    staged = staged.withColumn("_q", quotes)
-    staged = running_total(staged, ["file_id"], ["line_no"], _bucket(), F.col("_q"), "_cq")
-    starts = ((F.col("_cq") - F.col("_q")) % 2) == 0
-    staged = staged.withColumn("_start", F.when(starts, F.col("line_no")))
-    staged = fill_forward(staged, ["file_id"], ["line_no"], _bucket(), "_start", "_rec")
-    grouped = staged.groupBy("file_id", F.col("_rec").alias("line_no")).agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "text", "line"))).alias("_parts")
-    )
-    joined = F.array_join(F.transform("_parts", lambda p: p["text"]), "\n")
-    out = grouped.select(
-        "file_id",
-        "line_no",
-        F.col("_parts")[0]["line"].alias("raw"),
-        joined.alias("text"),
-    )
+    text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
+    out = lines.select("file_id", "line_no", F.col("line").alias("raw"), text.alias("text"))
     fields = split_fields(F.col("text"))
     return out.withColumn("fields", F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(fields)).withColumn(
         "n_fields", F.size("fields")
