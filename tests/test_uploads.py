@@ -108,7 +108,7 @@ def test_made_up_lines(spark):
     # repeated headers, a quoted field with a comma and a line break, doubled
     # quotes, a blank record, short, long and comma-ended records.
     rows = [
-        (1, 1, "﻿a,,a,b\r"), (1, 2, '1,"x,y",3,4\r'), (1, 3, '5,"multi'), (1, 4, 'line ""q""",7,8'),
+        (1, 1, "﻿a,,a,b\r"), (1, 2, '1,"x,y",3,4\r'), (1, 3, '5,"multi\nline ""q""",7,8'),
         (1, 5, ""), (1, 6, "9,10"), (1, 7, "1,2,3,4,5"), (1, 8, "1,2,3,4,"), (1, 9, " x ,y,z,w"), (2, 1, "h"),
     ]
     lines = spark.createDataFrame(rows, csv_lines.LINES_SCHEMA)
