@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scour.functions.nulls import NULL_TOKENS
 from scour.functions.rounding import round_half_even, round_half_up
@@ -56,9 +57,14 @@ def parsed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_parquet(rows, new_output_path(spark, "upload_rows"))
 
 
-def null_token_cells(cells: DataFrame) -> DataFrame:
-    """Cells whose value equals a null token exactly become null."""
-    return cells.withColumn("value", F.when(~F.col("value").isin(list(NULL_TOKENS)), F.col("value")))
+def null_token_cells(cells: DataFrame, column: str = "value") -> DataFrame:
+    """Values that equal a null token exactly become null; ``column`` may also
+    hold arrays of values."""
+    def known(v):
+        return F.when(~v.isin(list(NULL_TOKENS)), v)
+
+    is_array = isinstance(cells.schema[column].dataType, T.ArrayType)
+    return cells.withColumn(column, F.transform(column, known) if is_array else known(F.col(column)))
 
 
 def normalized_cells(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
@@ -101,8 +107,7 @@ def upload_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rows_frame(rows: DataFrame) -> DataFrame:
-    values = F.transform("values", lambda v: F.when(~v.isin(list(NULL_TOKENS)), v))
-    return rows.select("file_id", values.alias("values"), F.size("names").alias("columns"))
+    return null_token_cells(rows, "values").select("file_id", "values", F.size("names").alias("columns"))
 
 
 def statistics_summary(spark: SparkSession, data_dir: str) -> DataFrame:

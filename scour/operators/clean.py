@@ -59,9 +59,13 @@ def drop_rows_where_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
-def drop_duplicate_rows(df: DataFrame) -> DataFrame:
-    """Keep one of each set of identical rows (nulls equal, NaN equal)."""
-    return df.dropDuplicates()
+def drop_duplicate_rows(df: DataFrame, row_id: str | None = None) -> DataFrame:
+    """Keep one of each set of identical rows (nulls equal, NaN equal): with a
+    ``row_id`` column, rows that are alike but for it, and the lowest of them."""
+    if row_id is None:
+        return df.dropDuplicates()
+    rest = [col(c) for c in df.columns if c != row_id]
+    return df.groupBy(*rest).agg(F.min(col(row_id)).alias(row_id)).select(*[col(c) for c in df.columns])
 
 
 def _replace(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:

@@ -8,11 +8,13 @@ local session without that setting gets a fresh temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -74,6 +76,18 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def lasting_path(spark: SparkSession, name: str, table: str) -> str:
+    """The folder where job ``name`` keeps its progress on the stored table at
+    path ``table``: the same on every run, so that a stopped job resumes.
+
+    Files added to a table continue its progress. A table written anew has
+    another oldest file, so work on it starts afresh."""
+    files = spark.read.format("binaryFile").load(table).select("path", F.unix_micros("modificationTime").alias("written"), "length")
+    oldest = files.orderBy("written", "path").first()
+    tag = hashlib.sha256(repr((table, oldest and tuple(oldest))).encode()).hexdigest()[:16]
+    return os.path.join(work_root(spark), f"{name}-{tag}")
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of a stored table ``name`` in ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")

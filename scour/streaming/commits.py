@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def _fs(spark: SparkSession, path: str):
@@ -54,19 +55,11 @@ def write_batch(spark: SparkSession, df: DataFrame, root: str, batch_id: int) ->
     return True
 
 
-def read_committed(spark: SparkSession, root: str, schema, before: int | None = None, with_batch: bool = False) -> DataFrame:
-    """Union of committed batches (those below ``before`` when given)."""
-    from pyspark.sql import functions as F
-
-    parts = sorted((b, p) for b, p in committed(spark, root).items() if before is None or b < before)
-    frames = []
-    for b, p in parts:
-        f = spark.read.schema(schema).parquet(p)
-        frames.append(f.withColumn("_batch", F.lit(b)) if with_batch else f)
-    if not frames:
-        empty = spark.createDataFrame([], schema)
-        return empty.withColumn("_batch", F.lit(0)) if with_batch else empty
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def read_committed(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """Rows of all committed batches (those below ``before`` when given), with
+    the number of their batch as ``batch``."""
+    paths = [p for b, p in sorted(committed(spark, root).items()) if before is None or b < before]
+    schema = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).drop("attempt")

@@ -2,11 +2,10 @@
 
 Each job reads the ledger with ``readStream`` (declared schema, a bounded
 number of files per micro-batch), keeps its progress in a checkpoint, and
-turns every micro-batch into small committed partial results; the final
-answer is an aggregate of the committed partials. First arrivals are decided
-per batch (earliest ``recorded_at`` per entry id) against the entry ids
-committed by earlier batches, so a late re-send is dropped however late it
-comes, and a restarted stream neither loses nor double counts a batch.
+commits a partial result per micro-batch. The answer is an aggregate of the
+committed partials. A batch therefore never reads what earlier batches stored,
+the earliest row of an entry wins in whichever batch it comes, and a restarted
+stream neither loses a batch nor counts it twice.
 """
 
 from __future__ import annotations
@@ -34,75 +33,49 @@ def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def first_arrivals(batch: DataFrame, seen: DataFrame, key: str = "entry_id", time: str = "recorded_at") -> DataFrame:
-    """Rows of ``batch`` that are the first arrival of their key: the
-    earliest ``time`` per key in the batch, for keys not in ``seen``."""
-    cols = batch.columns
-    earliest = batch.groupBy(key).agg(F.min_by(F.struct(*cols), F.col(time)).alias("_r")).select("_r.*")
-    return earliest.join(seen, key, "left_anti")
-
-
-KEY_SCHEMA = T.StructType([T.StructField("entry_id", T.LongType())])
+def first_arrivals(rows: DataFrame, key: str = "entry_id", time: str = "recorded_at") -> DataFrame:
+    """The row with the earliest ``time`` of each key; rows without a time come
+    last, and a hash of the row decides ties."""
+    order = F.struct(F.col(time).isNull(), F.col(time), F.xxhash64(*rows.columns))
+    return rows.groupBy(key).agg(F.min_by(F.struct(*rows.columns), order).alias("row")).select("row.*")
 
 
 def dedupe_stream(spark: SparkSession, source: str, schema: T.StructType, out: str) -> DataFrame:
-    """Keep the first arrival of each entry id; returns the committed rows."""
-    data_root = os.path.join(out, "rows")
+    """Keep the first arrival of each entry id; returns the kept rows."""
+    root = os.path.join(out, "rows")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = read_committed(spark, data_root, schema, before=batch_id).select("entry_id")
-        write_batch(spark, first_arrivals(batch, seen), data_root, batch_id)
+        write_batch(spark, first_arrivals(batch), root, batch_id)
 
     run_available(stream_source(spark, source, schema), handle, os.path.join(out, "checkpoint"))
-    return read_committed(spark, data_root, schema)
+    return first_arrivals(read_committed(spark, root, schema).drop("batch"))
 
 
-DAILY_SCHEMA = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("entry_id", T.LongType()),
-        T.StructField("day", T.DateType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("null_cells", T.LongType()),
-        T.StructField("firsts", T.LongType()),
-    ]
+DAY_SCHEMA = T.StructType(
+    [T.StructField("day", T.DateType()), T.StructField("rows", T.LongType()), T.StructField("null_cells", T.LongType())]
 )
+ARRIVAL_SCHEMA = T.StructType([T.StructField("entry_id", T.LongType()), T.StructField("day", T.DateType())])
 
 
 def daily_quality_stream(spark: SparkSession, source: str, schema: T.StructType, out: str) -> DataFrame:
     """Per arrival day: rows received, missing cells (nulls and NaN) and rows
-    repeating an entry id received earlier. Each batch commits its new entry
-    ids and its per-day partials together."""
-    root = os.path.join(out, "partials")
+    repeating an entry id received earlier. Each batch commits its totals per
+    day and the first day of each of its entry ids."""
+    days_root, firsts_root = os.path.join(out, "days"), os.path.join(out, "first_days")
+    day = F.to_date("recorded_at").alias("day")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = read_committed(spark, root, DAILY_SCHEMA, before=batch_id).where(F.col("kind") == "key").select("entry_id")
-        firsts = first_arrivals(batch, seen).select("entry_id", F.to_date("recorded_at").alias("day"))
-        per_day = batch.groupBy(F.to_date("recorded_at").alias("day")).agg(
-            F.count("*").alias("rows"), F.sum(missing_count_in_row(batch)).alias("null_cells")
-        )
-        first_days = firsts.groupBy("day").agg(F.count("*").alias("firsts"))
-        partial = per_day.join(first_days, "day", "full").select(
-            F.lit("day").alias("kind"),
-            F.lit(None).cast("long").alias("entry_id"),
-            "day",
-            F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-            F.coalesce("null_cells", F.lit(0)).cast("long").alias("null_cells"),
-            F.coalesce("firsts", F.lit(0)).cast("long").alias("firsts"),
-        )
-        keys = firsts.select(
-            F.lit("key").alias("kind"), "entry_id", F.lit(None).cast("date").alias("day"),
-            F.lit(None).cast("long").alias("rows"), F.lit(None).cast("long").alias("null_cells"), F.lit(None).cast("long").alias("firsts"),
-        )
-        write_batch(spark, partial.unionByName(keys), root, batch_id)
+        missing = F.sum(missing_count_in_row(batch)).cast("long")
+        write_batch(spark, batch.groupBy(day).agg(F.count("*").alias("rows"), missing.alias("null_cells")), days_root, batch_id)
+        write_batch(spark, batch.groupBy("entry_id").agg(F.min(day).alias("day")), firsts_root, batch_id)
 
     run_available(stream_source(spark, source, schema), handle, os.path.join(out, "checkpoint"))
-    parts = read_committed(spark, root, DAILY_SCHEMA).where(F.col("kind") == "day")
-    return parts.groupBy("day").agg(
-        F.sum("rows").cast("long").alias("rows"),
-        F.sum("null_cells").cast("long").alias("null_cells"),
-        (F.sum("rows") - F.sum("firsts")).cast("long").alias("repeats"),
-    ).where(F.col("rows") > 0)
+    firsts = read_committed(spark, firsts_root, ARRIVAL_SCHEMA).groupBy("entry_id").agg(F.min("day").alias("day"))
+    totals = read_committed(spark, days_root, DAY_SCHEMA).select("day", "rows", "null_cells", F.lit(0).alias("firsts"))
+    totals = totals.unionByName(firsts.select("day", F.lit(0).alias("rows"), F.lit(0).alias("null_cells"), F.lit(1).alias("firsts")))
+    return totals.groupBy("day").agg(
+        F.sum("rows").alias("rows"), F.sum("null_cells").alias("null_cells"), (F.sum("rows") - F.sum("firsts")).alias("repeats")
+    )
 
 
 LATE_SCHEMA = T.StructType(

@@ -34,7 +34,7 @@ def test_plan_fills_forward_by_time_and_goes_on_after_one_hot(spark):
     df = spark.createDataFrame(rows, "id long, day string, kind string, v double")
     steps = [Step("forward_fill", ["v"]), Step("one_hot_encode", ["kind"]), Step("impute_constant", ["v"], value="0")]
     out, audit = apply_plan(df, steps, time_col="day", id_col="id")
-    assert [a[2] for a in audit] == ["applied"] * 3
+    assert [a[2] for a in audit] == ["read"] + ["applied"] * 3
     # Undated rows are neither filled nor carried from, and nothing comes before row 6.
     assert {r["id"]: r["v"] for r in out.collect()} == {1: 5.0, 2: 7.0, 3: 0.0, 4: 7.0, 5: 9.0, 6: 0.0}
 

@@ -84,7 +84,7 @@ def test_plan_step_statuses(spark):
         Step("impute_mean", ["x"]),
     ]
     final, audit = apply_plan(df, steps)
-    statuses = [(a[1], a[2]) for a in audit]
+    statuses = [(a[1], a[2]) for a in audit[1:]]
     assert statuses == [
         ("impute_median", "applied"),
         ("standard_scale", "failed"),
@@ -93,7 +93,7 @@ def test_plan_step_statuses(spark):
         ("one_hot_encode", "applied"),
         ("smote_resample", "unknown_step"),
     ]
-    assert audit[3][3] == 2
+    assert audit[4][3] == 2
     assert sorted(final.columns) == sorted(["id", "x", "n", "t_a", "t_b"])
 
 
