@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,7 @@ def inconsistent_spellings(df: DataFrame) -> DataFrame:
     plain = F.trim(F.regexp_replace(F.lower("value"), r"\s+", " "))
     counts = cells.where("value is not null").groupBy("col_name", "value").agg(F.count("*").alias("rows"))
     counts = counts.withColumn("_plain", plain).where("_plain <> ''")
-    things = counts.groupBy("col_name", "_plain").agg(
-        F.count("*").alias("_spellings"), F.min(F.struct((-F.col("rows")).alias("n"), "value"))["value"].alias("preferred")
-    )
-    return counts.join(things.where("_spellings > 1"), ["col_name", "_plain"]).select("col_name", "value", "rows", "preferred")
+    alike = Window.partitionBy("col_name", "_plain")
+    preferred = F.first("value").over(alike.orderBy(F.desc("rows"), "value"))
+    counts = counts.withColumn("preferred", preferred).withColumn("_spellings", F.count("*").over(alike))
+    return counts.where("_spellings > 1").select("col_name", "value", "rows", "preferred")
