@@ -21,8 +21,16 @@ EMAIL = r"(?<![\w.+%-])[\w.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 DATE = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\d/-]|\.\d)"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)"
 SSN = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\d-])(?:\(\d{3}\) ?|\d{3}[-.])\d{3}[-.]\d{4}(?![\d-])"
-CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])"
+#: Card numbers as they are usually grouped, each ending before the next digit.
+CARD_LAYOUTS = (r"\d{4}(?:[ -]?\d{4}){3}(?!\d)", r"\d{4}[ -]?\d{6}[ -]?\d{4,5}(?!\d)", r"\d{4}(?:[ -]?\d{4}){3}[ -]?\d{1,3}(?!\d)", r"\d{13,19}(?!\d)")
+#: Countries whose numbers usually have 8, 9 or 10 digits; a number after these isn't part of them.
+_FIXED = "|".join(rf"(?:{countries})(?:[ .-]?\(?\d\)?){{{n}}}" for countries, n in (("45|47|65", 8), ("33|34|41|48|61|351", 9), ("1|7|44|52|90|91", 10)))
+#: Elsewhere lengths vary: up to 15 digits, and none of a card number that follows.
+_DIGIT = r"[ .()-]{0,3}\d"
+_VARYING = rf"\d{{1,3}}[ .-]?\(?\d{{2,4}}\)?(?:(?:[ .-](?!{CARD_LAYOUTS[0]}))?\d{{2,4}}){{2,4}}(?<!\+{16 * _DIGIT}{7 * f'(?:{_DIGIT})?'})"
+PHONE = rf"\+(?:{_FIXED}|{_VARYING})(?!\d)|(?<![\d-])(?:\(\d{{3}}\) ?|\d{{3}}[-.])\d{{3}}[-.]\d{{4}}(?![\d-])"
+#: Digits that may hold card numbers and other numbers beside them, up to the next value of another kind.
+CARD = rf"(?<![\d-])\d(?:(?:[ -](?!{DATE}|{ADDRESS}|{SSN}|{PHONE}))?\d){{12,}}(?![\d-])"
 ANY = "|".join((EMAIL, DATE, ADDRESS, SSN, PHONE, CARD))
 #: What every match holds, quick to look for.
 _HINT = r"@|[0-9][0-9 ./()-]{6}"
@@ -146,13 +154,51 @@ def _phone(match: Column, key: str) -> Column:
     return F.when(F.length(F.regexp_replace(match, r"\D", "")) <= 15, F.concat(country, _with_digits(rest, new))).otherwise(match)
 
 
-def _card(match: Column, key: str) -> Column:
+def _is_card(number: Column) -> Column:
+    digits = F.regexp_replace(number, r"\D", "")
+    return bind(digits, lambda d: F.length(d).between(13, 19) & (_check_digit(F.left(d, F.length(d) - 1)) == F.right(d, F.lit(1))))
+
+
+def _card(number: Column, key: str) -> Column:
     def replace(digits: Column) -> Column:
         n = F.length(digits)
-        payload = bind(F.concat(F.left(digits, F.lit(1)), _permute_digits(F.substr(digits, F.lit(2), n - 2), key)), lambda p: F.concat(p, _check_digit(p)))
-        return F.when(_check_digit(F.left(digits, n - 1)) == F.right(digits, F.lit(1)), _with_digits(match, payload)).otherwise(match)
+        payload = F.concat(F.left(digits, F.lit(1)), _permute_digits(F.substr(digits, F.lit(2), n - 2), key))
+        return _with_digits(number, bind(payload, lambda p: F.concat(p, _check_digit(p))))
+
+    return bind(F.regexp_replace(number, r"\D", ""), replace)
+
+
+def _cards(match: Column, key: str) -> Column:
+    """``match`` with every card number in it replaced; numbers beside them stay.
+
+    Usual groupings that start with 2 to 6 are looked for from every group of digits
+    on. If there are none, the digits from the first on count, however they are grouped.
+    """
+
+    def first_valid(rest: Column) -> Column:
+        found = F.array(*[F.regexp_extract(rest, f"^(?=[2-6]){layout}", 0) for layout in CARD_LAYOUTS])
+        return F.coalesce(F.get(F.filter(found, lambda c: (c != "") & _is_card(c)), F.lit(0)), F.lit(""))
+
+    def step(s: Column, group: Column) -> Column:
+        """Take the next group of digits with what follows it, unless a card number before took it."""
+
+        def take(card: Column) -> Column:
+            new = F.when(card != "", _card(card, key)).otherwise(group)
+            used = F.greatest(F.length(card), F.length(group))
+            return F.struct(F.concat(s["text"], new).alias("text"), (s["at"] + F.length(group)).alias("at"), (s["at"] + used).alias("free"))
+
+        taken = F.struct(s["text"].alias("text"), (s["at"] + F.length(group)).alias("at"), s["free"].alias("free"))
+        card = F.when(group.rlike(r"\d"), first_valid(F.substr(match, s["at"]))).otherwise("")
+        return F.when(s["at"] < s["free"], taken).otherwise(bind(card, take))
+
+    start = F.struct(F.lit("").alias("text"), F.lit(1).alias("at"), F.lit(1).alias("free"))
+    groups = F.regexp_extract_all(match, F.lit(r"\d+|\D"), F.lit(0))
+    leading = F.regexp_extract(match, r"^\d(?:[ -]?\d){12,18}(?!\d)", 0)
+
+    def whole(leading: Column) -> Column:
+        return F.when((leading != "") & _is_card(leading), F.concat(_card(leading, key), F.substr(match, F.length(leading) + 1))).otherwise(match)
 
-    return bind(F.regexp_replace(match, r"\D", ""), replace)
+    return bind(F.aggregate(groups, start, step, lambda s: s["text"]), lambda new: F.when(new != match, new).otherwise(bind(leading, whole)))
 
 
 def pseudonymise(text: Column, key: str) -> Column:
@@ -164,7 +210,7 @@ def pseudonymise(text: Column, key: str) -> Column:
 
     def replace(match: Column) -> Column:
         kinds = ((EMAIL, _email), (DATE, _date), (ADDRESS, _address), (SSN, _ssn), (PHONE, _phone))
-        new = _card(match, key)
+        new = _cards(match, key)
         for pattern, write in reversed(kinds):
             new = F.when(match.rlike(f"^(?:{pattern})$"), write(match, key)).otherwise(new)
         return F.struct(new.alias("new"), (new != match).cast("int").alias("changed"))

@@ -156,6 +156,26 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert new[4]["n_replaced"] == 2 and "me@" not in new[4]["text"] and "10.20.30.40" not in new[4]["text"]
 
 
+def test_pseudonyms_of_numbers_beside_others(spark):
+    # Made-up numbers and well-known test cards; {} stands for the value to replace.
+    card, phone = "4111 1111 1111 1111", "+1 (555) 123-4567"
+    beside = {
+        card: ["{}", "{} 12/27", "{} 123", "1 {}", "12 34 {} 5678", "{} 12-", "1111 {}"],
+        "4111111111111111": ["{}", "{} 123", "{} 12/27"], "5500005555555559": ["{}", "{} 12/27"], "4012888888881881": ["{}", "1 {}"],
+        "378282246310005": ["{}", "{} 1234"], "3782 822463 10005": ["{}", "7 {} 1234"], "41111111 11111111": ["{}", "{} 1234567"],
+        phone: ["{}", "{} 12", "{} 4567 89"], "+49 30 1234 5678": ["{}", "{} 4111-"], "+44 20 7946 0958": ["{}", "{}, 12"],
+    }
+    rows = [(value, around, around.format(value)) for value, texts in beside.items() for around in texts]
+    rows += [("", "", f"{card} 2027-01-09"), ("", "", f"{card} 123-45-6789"), ("", "", f"{phone} {card}"), ("", "", f"+49 30 1234 567 {card}")]
+    new = {}
+    for r in spark.createDataFrame(rows, "value string, around string, t string").select("*", pseudonymise(F.col("t"), "key").alias("n")).collect():
+        if r["value"]:
+            alone = new.setdefault(r["value"], r["n"]["text"])
+            assert alone != r["value"] and r["n"]["text"] == r["around"].format(alone), r
+        else:
+            assert r["n"]["n_replaced"] == 2 and not re.search("1111 1111|2027-01-09|6789|4567", r["n"]["text"]), r
+
+
 def test_pseudonyms_of_different_numbers_differ(spark):
     numbers = spark.range(3000).select(F.format_string("(2%02d) 2%02d-0000", F.col("id") % 100, (F.col("id") / 100).cast("int")).alias("t"))
     new = numbers.select(pseudonymise(F.col("t"), "key")["text"].alias("t"))
