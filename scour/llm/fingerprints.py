@@ -1,6 +1,6 @@
 """Fingerprints of documents that tell how much two versions differ.
 
-A text is cut into paragraphs, and their digests are put into an invertible Bloom
+A text is cut into pieces of a few words, and their digests are put into an invertible Bloom
 lookup sketch: each digest is added to one cell in each of three rows, and a cell
 keeps the number and the exclusive-or of what it got. Subtracting two sketches
 cancels what the texts share. Peeling then recovers the rest: a cell with a single
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from scour.llm.shared import bind, checkpointed
 
-#: A paragraph is a line, or a thousand characters of a longer one. The first
-#: characters of a text are cut finer, so that short texts have several, too.
-PARAGRAPH = r"[^\n]{1,1000}\n*|\n+"
-OPENING, OPENING_PARAGRAPH = 96, r"(?s).{1,8}"
+#: A piece of text ends with a line, or after a word of 5 or 8 characters; in long runs
+#: without blanks, after some common characters. So an edit only changes the pieces
+#: around it. Where nothing of that comes up, a piece has 64 characters.
+PIECE = r"(?s).{1,64}?(?:\n+|(?=\s)(?:(?<=\s\S{5})|(?<=\s\S{8}))\s+|(?<=\S{12}[aeiE37。、，的是不のはに])|\Z)|.{1,64}"
 ROWS = 3
 #: Cells in each row of a fingerprint.
 WIDTH = 8
@@ -31,11 +31,8 @@ _CHECK_BITS = 24
 
 
 def digests(text: Column) -> Column:
-    """Digests of a text's paragraphs, each once: 40 bits of hash and, to recognise a single digest, 24 bits of check."""
-    parts = F.concat(
-        F.regexp_extract_all(F.left(text, F.lit(OPENING)), F.lit(OPENING_PARAGRAPH), F.lit(0)),
-        F.regexp_extract_all(F.substr(text, F.lit(OPENING + 1)), F.lit(PARAGRAPH), F.lit(0)),
-    )
+    """Digests of a text's pieces, each once: 40 bits of hash and, to recognise a single digest, 24 bits of check."""
+    parts = F.regexp_extract_all(text, F.lit(PIECE), F.lit(0))
     return F.array_distinct(F.transform(parts, lambda p: bind(F.shiftrightunsigned(F.xxhash64(p), _CHECK_BITS), lambda h: F.shiftleft(h, _CHECK_BITS).bitwiseOR(_check(h)))))
 
 
@@ -103,7 +100,7 @@ def differing(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Colum
 
 
 def likeness(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column:
-    """Share of all paragraphs of two texts that both hold; 1 for two texts without any."""
+    """Share of all pieces of two texts that both hold; 1 for two texts without any."""
     both = F.size(a) + F.size(b)
     # Not even the largest sketches fail unless digests collide; that counts as nothing shared.
     d = bind(differing(a, b, sketch_a, sketch_b), lambda found: F.coalesce(F.size(found), both))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scour.llm.byte_mixing import WordSpeller
 from scour.llm.components import connected_components
-from scour.llm.fingerprints import compare_with_edits
+from scour.llm.fingerprints import PIECE, compare_with_edits, digests, likeness, sketch
 from scour.llm.language_model import score_texts
 from scour.llm.main_text import fit_weights, main_text, minimum_cut
 from scour.llm.mixing import mix_sources, take_copies
@@ -291,11 +291,8 @@ def test_fingerprints_tell_differences(docs):
     got = {r["doc_id"]: r for r in compare_with_edits(docs).collect()}
     assert len(got) == len(order)
 
-    def paragraphs(text):
-        return {*re.findall(r"(?s).{1,8}", text[:96]), *re.findall(r"[^\n]{1,1000}\n*|\n+", text[96:])}
-
     def alike(a, b):
-        a, b = paragraphs(a), paragraphs(b)
+        a, b = (set(re.findall(PIECE, text, re.ASCII)) for text in (a, b))
         return len(a & b) / len(a | b) if a | b else 1.0
 
     prints = {}
@@ -307,6 +304,19 @@ def test_fingerprints_tell_differences(docs):
         assert prints.setdefault(text, got[i]["fingerprint"]) == got[i]["fingerprint"]
 
 
+def _likeness(spark, pairs):
+    keys = spark.createDataFrame(pairs, "a string, b string").select(digests(F.col("a")).alias("a"), digests(F.col("b")).alias("b"))
+    return [r[0] for r in keys.select(likeness(F.col("a"), F.col("b"), sketch(F.col("a")), sketch(F.col("b")))).collect()]
+
+
+def test_likeness_counts_the_whole_text_alike(spark):
+    draw = random.Random(3)
+    opening, one, other = (" ".join(draw.choice(WORDS) + str(draw.randint(0, 999)) for _ in range(n)) for n in (12, 100, 100))
+    unbroken = "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(900))
+    shared, front, front_unbroken, short = _likeness(spark, [(opening + one, opening + other), (one, "x" + one), (unbroken, "x" + unbroken), (one[:60], "x" + one[:60])])
+    assert shared < 0.2 and front > 0.9 and front_unbroken > 0.9 and short > 0
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
