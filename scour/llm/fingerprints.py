@@ -5,8 +5,8 @@ lookup sketch: each digest is added to one cell in each of three rows, and a cel
 keeps the number and the exclusive-or of what it got. Subtracting two sketches
 cancels what the texts share. Peeling then recovers the rest: a cell with a single
 digest reveals it, and taking that out of its other cells reveals more. Where a
-sketch is too small for the difference, peeling gets stuck, and larger ones are
-compared instead. Everything runs as Spark expressions.
+sketch is too small for the difference, peeling gets stuck, and the digests are dealt
+to several sketches instead. Everything runs as Spark expressions.
 """
 
 from __future__ import annotations
@@ -23,9 +23,9 @@ PIECE = r"(?s).{1,64}?(?:\n+|(?=\s)(?:(?<=\s\S{5})|(?<=\s\S{8}))\s+|(?<=\S{12}[a
 ROWS = 3
 #: Cells in each row of a fingerprint.
 WIDTH = 8
-#: Larger sketches: cells in a row, and digests for each such sketch. Digests are
-#: dealt to as many sketches as that takes.
-LARGER = ((32, 48), (31, 24), (29, 8), (23, 2))
+#: Digests are dealt to as many small sketches as this share of them takes. One that gets
+#: stuck is tried again with other numbers of cells in a row, which deal digests to other cells.
+SHARE, WIDTHS = 10, (8, 13, 23)
 _ROUNDS = 16
 _CHECK_BITS = 24
 
@@ -59,8 +59,13 @@ def _add(cell: Column, i: Column, placed: Column, sign: int) -> Column:
 def sketch(keys: Column, width: int = WIDTH) -> Column:
     """Cells (n, key) of an array of digests, row by row."""
     empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"))
-    numbers = F.sequence(F.lit(0), F.lit(ROWS * width - 1))
-    return bind(F.transform(keys, lambda k: _placed(F.lit(1), k, width)), lambda placed: F.transform(numbers, lambda i: _add(empty, i, placed, 1)))
+    put = lambda c, p: F.struct((c["n"] + 1).alias("n"), c["key"].bitwiseXOR(p["key"]).alias("key"))
+
+    def row(placed: Column, r: int) -> Column:
+        numbers = F.sequence(F.lit(r * width), F.lit((r + 1) * width - 1))
+        return F.transform(numbers, lambda i: F.aggregate(F.filter(placed, lambda p: p[f"cell{r}"] == i), empty, put))
+
+    return bind(F.transform(keys, lambda k: _placed(F.lit(1), k, width)), lambda placed: F.concat(*[row(placed, r) for r in range(ROWS)]))
 
 
 def peel(a: Column, b: Column, width: int = WIDTH) -> Column:
@@ -84,27 +89,30 @@ def peel(a: Column, b: Column, width: int = WIDTH) -> Column:
 
 def differing(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column:
     """Digests that only one of the arrays ``a`` and ``b`` holds: by their fingerprints
-    if these suffice, else by larger and larger sketches."""
+    if these suffice, else by as many sketches as the digests take."""
 
-    def larger(width: int, share: int) -> Column:
-        sketches = F.ceil((F.size(a) + F.size(b) + 1) / share)
+    def deal(pair: Column, n: Column, step: Column) -> Column:
+        """``pair`` of arrays as n pairs, by the digests' check bits."""
+        of = lambda keys, i: F.filter(keys, lambda k: F.floor(k.bitwiseAND(F.lit((1 << _CHECK_BITS) - 1)) / step) % n == i)
+        return F.transform(F.sequence(F.lit(0).cast("long"), n - 1), lambda i: F.struct(of(pair["a"], i).alias("a"), of(pair["b"], i).alias("b")))
 
-        def compare(n: Column) -> Column:
-            of = lambda keys, i: sketch(F.filter(keys, lambda k: F.pmod(F.xxhash64(k), n) == i), width)
-            return F.transform(F.sequence(F.lit(0).cast("long"), n - 1), lambda i: peel(of(a, i), of(b, i), width))
+    def compare(pair: Column) -> Column:
+        x, y = pair["a"], pair["b"]
+        # What no sketch tells apart is compared digest by digest.
+        return F.coalesce(*[peel(sketch(x, width), sketch(y, width), width) for width in WIDTHS], F.concat(F.array_except(x, y), F.array_except(y, x)))
 
-        # Null as soon as one of the sketches is stuck.
-        return F.flatten(bind(sketches, compare))
+    def dealt(n: Column) -> Column:
+        # In two steps, so that long texts aren't read once for each sketch.
+        groups = deal(F.struct(a.alias("a"), b.alias("b")), n, F.lit(1))
+        return F.flatten(F.transform(groups, lambda group: F.flatten(F.transform(deal(group, n, n), compare))))
 
-    return F.coalesce(peel(sketch_a, sketch_b), *[larger(*size) for size in LARGER])
+    return F.coalesce(peel(sketch_a, sketch_b), bind(F.ceil(F.sqrt((F.size(a) + F.size(b) + 1) / SHARE)), dealt))
 
 
 def likeness(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column:
     """Share of all pieces of two texts that both hold; 1 for two texts without any."""
     both = F.size(a) + F.size(b)
-    # Not even the largest sketches fail unless digests collide; that counts as nothing shared.
-    d = bind(differing(a, b, sketch_a, sketch_b), lambda found: F.coalesce(F.size(found), both))
-    return bind(d, lambda d: F.when(both == 0, 1.0).otherwise((both - d) / (both + d)))
+    return bind(F.size(differing(a, b, sketch_a, sketch_b)), lambda d: F.when(both == 0, 1.0).otherwise((both - d) / (both + d)))
 
 
 def written(cells: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scour.llm.byte_mixing import WordSpeller
 from scour.llm.components import connected_components
-from scour.llm.fingerprints import PIECE, compare_with_edits, digests, likeness, sketch
+from scour.llm.fingerprints import PIECE, compare_with_edits, differing, digests, likeness, sketch
 from scour.llm.language_model import score_texts
 from scour.llm.main_text import fit_weights, main_text, minimum_cut
 from scour.llm.mixing import mix_sources, take_copies
@@ -317,6 +317,15 @@ def test_likeness_counts_the_whole_text_alike(spark):
     assert shared < 0.2 and front > 0.9 and front_unbroken > 0.9 and short > 0
 
 
+def test_stuck_sketches_are_compared_again(spark):
+    # Digests with equal upper bits share their cells in sketches of any size.
+    same_cells = [(1 << 40) + i for i in (1, 2, 4, 8)]
+    many = spark.range(1).select(*[F.transform(F.sequence(F.lit(n), F.lit(n + 9999)), lambda i: F.xxhash64(i)).alias(c) for c, n in (("a", 0), ("b", 5000))])
+    few = spark.createDataFrame([(same_cells[:2], same_cells[2:])], "a array<long>, b array<long>")
+    for keys, n in ((many, 10_000), (few, 4)):
+        assert keys.select(F.size(differing(F.col("a"), F.col("b"), sketch(F.col("a")), sketch(F.col("b"))))).first()[0] == n
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
