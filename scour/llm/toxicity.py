@@ -41,10 +41,14 @@ def pieces(word: str) -> list[str]:
     return [word, *[word[:n] + "~" for n in STEMS if len(word) >= n]] if word else []
 
 
-def level(toxic: int, clean: int, prior: float) -> int:
-    """Level of evidence, 0 to LEVELS - 1, of a piece that ``toxic`` and ``clean`` texts hold; -1 for none."""
+def level(toxic: int, clean: int, prior: float, weight: tuple[float, float] = (1, 1)) -> int:
+    """Level of evidence, 0 to LEVELS - 1, of a piece that ``toxic`` and ``clean`` texts hold; -1 for none.
+
+    ``weight`` tells how much a clean and a toxic text count.
+    """
     if toxic < 2:
         return -1
+    clean, toxic = clean * weight[0], toxic * weight[1]
     rate = (toxic + 2 * prior) / (toxic + clean + 2)
     return -1 if rate < 0.4 else min(LEVELS - 1, int(2 * math.log(rate / (1 - rate)) + 1))
 
@@ -118,14 +122,18 @@ def runs(words: list[str], evidence: dict[str, int]) -> Iterator[tuple[int, tupl
         yield len(words) - len(run), tuple(run)
 
 
-def _fit_weights(tagger: Tagger, texts: list[tuple[int, list[tuple[int, ...]]]], steps: int = 200) -> Tagger:
-    """Weights under which toxic texts have a toxic word and clean ones have none."""
+def _fit_weights(tagger: Tagger, texts: list[tuple[int, list[tuple[int, ...]]]], weight: tuple[float, float], steps: int = 200) -> Tagger:
+    """Weights under which toxic texts have a toxic word and clean ones have none.
+
+    ``weight`` tells how much a clean and a toxic text count.
+    """
     known = {r: i for i, r in enumerate(dict.fromkeys(r for _, found in texts for r in found))}
     if not known:
         return tagger
     doc = np.repeat(np.arange(len(texts)), [len(found) for _, found in texts])
     run = np.array([known[r] for _, found in texts for r in found])
     toxic = np.array([label for label, _ in texts], dtype=float)
+    counted = np.where(toxic == 1, weight[1], weight[0])
     params = np.append(tagger.weights, tagger.in_a_row)
     start, speed, size = params.copy(), np.zeros_like(params), np.zeros_like(params)
     for step in range(1, steps + 1):
@@ -136,7 +144,7 @@ def _fit_weights(tagger: Tagger, texts: list[tuple[int, list[tuple[int, ...]]]],
             np.add.at(expected[i], list(r), marginals)
         clean = np.exp(-np.bincount(doc, log_z[run], len(texts)))
         q = _NOISE + (1 - 2 * _NOISE) * (1 - clean)
-        slope = (1 - 2 * _NOISE) * clean * (toxic / q - (1 - toxic) / (1 - q))
+        slope = counted * (1 - 2 * _NOISE) * clean * (toxic / q - (1 - toxic) / (1 - q))
         gradient = (slope[doc][:, None] * expected[run]).sum(axis=0) - 0.1 * (params - start)
         speed, size = 0.9 * speed + 0.1 * gradient, 0.99 * size + 0.01 * gradient**2
         params = params + 0.1 * (speed / (1 - 0.9**step)) / (np.sqrt(size / (1 - 0.99**step)) + 1e-8)
@@ -151,12 +159,19 @@ def fit_tagger(
 ) -> Tagger:
     """Fit to at most ``max_toxic`` toxic and ``max_clean`` clean labelled texts, chosen by a hash of the id.
 
-    Rows whose label is neither 0 nor 1 are left out. Without toxic labels the
+    The chosen texts are weighted so that toxic and clean ones have the shares they
+    have among all labels. Rows whose label is neither 0 nor 1 are left out. Without toxic labels the
     tagger finds nothing.
     """
     usable = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     order = [F.xxhash64("id"), "id"]
     chosen = usable.where("label = 1").orderBy(*order).limit(max_toxic).union(usable.where("label = 0").orderBy(*order).limit(max_clean))
+    of_all = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
+    taken = {label: min(of_all.get(label, 0), most) for label, most in ((0, max_clean), (1, max_toxic))}
+    if not taken[1]:
+        return Tagger()
+    # How many labels a chosen text stands for, over the mean of all chosen ones.
+    weight = tuple(of_all[label] / n * sum(taken.values()) / sum(of_all.values()) if n else 1.0 for label, n in taken.items())
     # At most max_toxic + max_clean rows of two numbers.
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id").select("label", "text").where("text is not null")
 
@@ -169,15 +184,15 @@ def fit_tagger(
             yield pd.DataFrame({"piece": found, "clean": [counts[0][p] for p in found], "toxic": [counts[1][p] for p in found]})
 
     counts = texts.mapInPandas(count, "piece string, clean long, toxic long").groupBy("piece").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    rows = counts.where("toxic >= 2 and clean < 2 * toxic + 2 or piece = ''").collect()  # no more than the chosen texts hold
+    rows = counts.where(f"toxic >= 2 and clean * {weight[0]}D < 2 * toxic * {weight[1]}D + 3 + {weight[0]}D or piece = ''").collect()  # no more than the chosen texts hold
     known = {r["piece"]: (r["toxic"], r["clean"]) for r in rows}
     all_toxic, all_clean = known.pop("", (0, 0))
     if not all_toxic:
         return Tagger()
-    prior = all_toxic / (all_toxic + all_clean)
+    prior = all_toxic * weight[1] / (all_toxic * weight[1] + all_clean * weight[0])
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        without = {label: {p: level(t - label, c - 1 + label, prior) for p, (t, c) in known.items()} for label in (0, 1)}
+        without = {label: {p: level(t - label, c - 1 + label, prior, weight) for p, (t, c) in known.items()} for label in (0, 1)}
         taggers = {label: Tagger({p: k for p, k in levels.items() if k >= 0}) for label, levels in without.items()}
         for batch in batches:
             found = []
@@ -187,8 +202,8 @@ def fit_tagger(
             yield pd.DataFrame({"label": batch["label"], "runs": found})
 
     found = texts.mapInPandas(find, "label int, runs array<array<int>>").collect()
-    levels = {p: k for p, (t, c) in known.items() if (k := level(t, c, prior)) >= 0}
-    return _fit_weights(Tagger(levels), [(r["label"], [tuple(x) for x in r["runs"]]) for r in found])
+    levels = {p: k for p, (t, c) in known.items() if (k := level(t, c, prior, weight)) >= 0}
+    return _fit_weights(Tagger(levels), [(r["label"], [tuple(x) for x in r["runs"]]) for r in found], weight)
 
 
 def toxicity(tagger: Tagger, text: Column, threshold: float = 0.5) -> Column:

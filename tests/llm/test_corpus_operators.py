@@ -232,6 +232,14 @@ def test_toxic_texts_are_found(spark):
     assert fit_tagger(df, df.where("toxic = 0")) .levels == {}
 
 
+def test_samples_of_labels_keep_the_shares_of_all(spark):
+    # A tenth is toxic; all toxic texts and a tenth of the clean ones hold the made-up word.
+    rows = [(i, "river grumblo" if i % 10 == 0 or i % 100 < 10 else "river stone", int(i % 10 == 0)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    every, some = (fit_tagger(df, df.select("doc_id", "toxic"), **most) for most in ({}, {"max_toxic": 200, "max_clean": 200}))
+    assert abs(every.levels["grumblo"] - some.levels.get("grumblo", -1)) <= 1
+
+
 def test_forward_backward_equals_all_labellings():
     tagger = Tagger({}, np.linspace(-2, 2, 16), 0.7)
     levels = (3, 9, 15, 6)
