@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scour.llm.fingerprints import compare_with_edits
 from scour.llm.language_model import score_texts
 from scour.llm.main_text import fit_weights, main_text_column
+from scour.llm.minhash import near_duplicates
 from scour.llm.mixing import mix_sources
 from scour.llm.near_copies import near_copy_groups
 from scour.llm.neighbours import nearest_neighbours
@@ -15,6 +16,7 @@ from scour.llm.packing import pack_documents
 from scour.llm.pseudonyms import pseudonymise
 from scour.llm.secret_scan import ACCESS_KEY, ASSIGNED, HEX, find_secrets, written
 from scour.llm.toxicity import fit_tagger, toxicity
+from scour.llm.whitening import whiten
 from scour.session import read_table
 
 #: Session setting with the secret key of pseudonyms.
@@ -99,3 +101,13 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     scored = score_texts(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang"), ~held_out)
     return scored.withColumn("train", ~F.col("train")).withColumnRenamed("train", "held_out")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four largest whitened components of every embedding."""
+    return whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of documents with nearly the same word shingles that each document belongs to."""
+    return near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))
