@@ -94,7 +94,8 @@ def _contents(text: Column, words: int) -> Column:
             sets = [shingle_set(text, words) for text in batch]
             yield pd.DataFrame({"name": [_digest(s) for s in sets], "shingles": [s.view(np.int64) for s in sets]})
 
-    return of(text)
+    # Else Spark would filter by the result before it has picked the texts, so run this on all.
+    return of.asNondeterministic()(text)
 
 
 def similar_links(names: list[str], sets: list[np.ndarray], percent: int) -> list[tuple[str, str]]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from scour.llm.shared import bind
 
-EMAIL = r"(?<![\w.+%-])[\w.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?<![\w.+%-])[\w.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"
 DATE = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\d/-]|\.\d)"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)"
 SSN = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
@@ -30,12 +30,17 @@ _DIGIT = r"[ .()-]{0,3}\d"
 _VARYING = rf"\d{{1,3}}[ .-]?\(?\d{{2,4}}\)?(?:(?:[ .-](?!{CARD_LAYOUTS[0]}))?\d{{2,4}}){{2,4}}(?<!\+{16 * _DIGIT}{7 * f'(?:{_DIGIT})?'})"
 PHONE = rf"\+(?:{_FIXED}|{_VARYING})(?!\d)|(?<![\d-])(?:\(\d{{3}}\) ?|\d{{3}}[-.])\d{{3}}[-.]\d{{4}}(?![\d-])"
 #: Digits that may hold card numbers and other numbers beside them, up to the next value of another kind.
-CARD = rf"(?<![\d-])\d(?:(?:[ -](?!{DATE}|{ADDRESS}|{SSN}|{PHONE}))?\d){{12,}}(?![\d-])"
+#: Repeats are possessive: others make the matcher call itself for every digit, which ends a long run badly.
+CARD = rf"(?<![\d-])\d(?:(?:[ -](?!{DATE}|{ADDRESS}|{SSN}|{PHONE}))?\d){{12,}}+"
 ANY = "|".join((EMAIL, DATE, ADDRESS, SSN, PHONE, CARD))
 #: What every match holds, quick to look for.
 _HINT = r"@|[0-9][0-9 ./()-]{6}"
 _ROUNDS = 8
 _WALK = 64
+#: Groups of digits and signs between them that a card number and the next digit can take.
+_CARD_GROUPS = 38
+#: Characters after which a rewritten match goes on in a new piece.
+_PIECE = 2000
 _FIRST_DAY, _DAYS = "1900-01-01", 73_049
 
 
@@ -179,26 +184,33 @@ def _cards(match: Column, key: str) -> Column:
         found = F.array(*[F.regexp_extract(rest, f"^(?=[2-6]){layout}", 0) for layout in CARD_LAYOUTS])
         return F.coalesce(F.get(F.filter(found, lambda c: (c != "") & _is_card(c)), F.lit(0)), F.lit(""))
 
-    def step(s: Column, group: Column) -> Column:
-        """Take the next group of digits with what follows it, unless a card number before took it."""
+    def write(groups: Column) -> Column:
+        def candidate(group: Column, i: Column) -> Column:
+            ahead = F.array_join(F.slice(groups, i + 1, F.lit(_CARD_GROUPS)), "")
+            return F.struct(group.alias("group"), F.when(group.rlike(r"\d"), first_valid(ahead)).otherwise("").alias("card"))
+
+        def step(s: Column, c: Column) -> Column:
+            """Take the next group or the card number that starts there, unless one before it took the group."""
+            free = s["taken"] <= 0
+            new = F.when(free & (c["card"] != ""), _card(c["card"], key)).when(free, c["group"]).otherwise("")
+            taken = F.when(free, F.greatest(F.length(c["card"]), F.length(c["group"]))).otherwise(s["taken"]) - F.length(c["group"])
+            full = F.length(s["text"]) > _PIECE
+            return F.struct(
+                F.when(full, F.concat(s["pieces"], F.array(s["text"]))).otherwise(s["pieces"]).alias("pieces"),
+                F.concat(F.when(full, "").otherwise(s["text"]), new).alias("text"),
+                taken.alias("taken"),
+            )
+
+        start = F.struct(F.array().cast("array<string>").alias("pieces"), F.lit("").alias("text"), F.lit(0).alias("taken"))
+        return F.aggregate(F.transform(groups, candidate), start, step, lambda s: F.concat(F.array_join(s["pieces"], ""), s["text"]))
 
-        def take(card: Column) -> Column:
-            new = F.when(card != "", _card(card, key)).otherwise(group)
-            used = F.greatest(F.length(card), F.length(group))
-            return F.struct(F.concat(s["text"], new).alias("text"), (s["at"] + F.length(group)).alias("at"), (s["at"] + used).alias("free"))
-
-        taken = F.struct(s["text"].alias("text"), (s["at"] + F.length(group)).alias("at"), s["free"].alias("free"))
-        card = F.when(group.rlike(r"\d"), first_valid(F.substr(match, s["at"]))).otherwise("")
-        return F.when(s["at"] < s["free"], taken).otherwise(bind(card, take))
-
-    start = F.struct(F.lit("").alias("text"), F.lit(1).alias("at"), F.lit(1).alias("free"))
     groups = F.regexp_extract_all(match, F.lit(r"\d+|\D"), F.lit(0))
     leading = F.regexp_extract(match, r"^\d(?:[ -]?\d){12,18}(?!\d)", 0)
 
     def whole(leading: Column) -> Column:
         return F.when((leading != "") & _is_card(leading), F.concat(_card(leading, key), F.substr(match, F.length(leading) + 1))).otherwise(match)
 
-    return bind(F.aggregate(groups, start, step, lambda s: s["text"]), lambda new: F.when(new != match, new).otherwise(bind(leading, whole)))
+    return bind(bind(groups, write), lambda new: F.when(new != match, new).otherwise(bind(leading, whole)))
 
 
 def pseudonymise(text: Column, key: str) -> Column:

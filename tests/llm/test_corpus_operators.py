@@ -176,6 +176,17 @@ def test_pseudonyms_of_numbers_beside_others(spark):
             assert r["n"]["n_replaced"] == 2 and not re.search("1111 1111|2027-01-09|6789|4567", r["n"]["text"]), r
 
 
+def test_pseudonyms_in_long_runs_of_digits(spark):
+    card = "4111 1111 1111 1111"
+    texts = ["7" * 200_000, "3 " * 100_000, f"{'8 ' * 50_000}x {card}", "a@" + "b." * 50_000 + "c", f"{card} 12-", f"{card}-"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    new = {r["i"]: r["n"] for r in df.select("i", pseudonymise(F.col("t"), "key").alias("n")).collect()}
+    assert all(len(new[i]["text"]) == len(texts[i]) for i in (0, 1, 2, 4, 5))
+    assert new[2]["text"].startswith("8 " * 50_000 + "x ") and card not in new[2]["text"] and new[3]["text"].endswith("@" + "b." * 50_000 + "c")
+    written = {new[i]["text"][-19:] if i == 2 else new[i]["text"][:19] for i in (2, 4, 5)}
+    assert len(written) == 1 and card not in written
+
+
 def test_pseudonyms_of_different_numbers_differ(spark):
     numbers = spark.range(3000).select(F.format_string("(2%02d) 2%02d-0000", F.col("id") % 100, (F.col("id") / 100).cast("int")).alias("t"))
     new = numbers.select(pseudonymise(F.col("t"), "key")["text"].alias("t"))
