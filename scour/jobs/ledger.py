@@ -255,9 +255,9 @@ def temporal_profile_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def forward_fill_ledger_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry each product's last known unit price forward in sale-time order
     into rows whose price is missing or unparsable. Rows without a product or
-    a sale time are never filled and never carry. The fill runs in daily
-    buckets of sale time, so one best-selling product is not one task."""
-    from scour.operators.ordered import fill_forward
+    a sale time are never filled and never carry. The fill runs in ranges of
+    the whole sort order, so not even one product's sales of one day are one task."""
+    from scour.operators.ordered import fill_forward, in_ranges
 
     ledger = _ledger(spark, data_dir)
     base = ledger.select(
@@ -268,13 +268,9 @@ def forward_fill_ledger_price(spark: SparkSession, data_dir: str) -> DataFrame:
         parse_plain_number(F.col("unit_price")).alias("_price"),
     )
     eligible = F.col("product_name").isNotNull() & F.col("sale_ts").isNotNull()
+    order = ["sale_ts", "entry_id", "recorded_at"]
     filled = fill_forward(
-        base.where(eligible),
-        ["product_name"],
-        ["sale_ts", "entry_id", "recorded_at"],
-        F.date_trunc("day", F.col("sale_ts")),
-        "_price",
-        "unit_price",
+        in_ranges(base.where(eligible), ["product_name", *order]), ["product_name"], order, F.col("_scour_range"), "_price", "unit_price"
     )
     filled = filled.select(
         "entry_id", "recorded_at", "product_name", "sale_ts", "unit_price", (F.col("_price").isNull() & F.col("unit_price").isNotNull()).alias("filled")

@@ -114,19 +114,13 @@ def with_global_position(df: DataFrame, order_by: Sequence, out: str = "pos", pa
     )
 
 
-def with_range_bucket(df: DataFrame, keys: Sequence[str], value: str, buckets: int = 256, out: str = "_rb") -> DataFrame:
-    """Append ``out``: a range bucket of ``value`` within each key, from
-    approximate quantile splits, so that buckets never decrease as the value
-    grows and each holds about 1/``buckets`` of the key's rows."""
-    keys = list(keys)
-    whole = not keys
-    if whole:
-        df = df.withColumn("_scour_all", F.lit(0))
-        keys = ["_scour_all"]
-    fractions = [i / buckets for i in range(1, buckets)]
-    v = F.col(value)
-    splits = df.where(v.isNotNull()).groupBy(*keys).agg(F.percentile_approx(value, fractions, 10000).alias("_splits"))
-    # One row of splits per key: join on the key, broadcast when it is small.
-    joined = df.join(splits, keys, "left")
-    out_df = joined.withColumn(out, F.coalesce(F.size(F.filter("_splits", lambda s: s <= v)), F.lit(0))).drop("_splits")
-    return out_df.drop("_scour_all") if whole else out_df
+def in_ranges(df: DataFrame, order_by: Sequence, out: str = "_scour_range") -> DataFrame:
+    """Append ``out``: a number that never decreases along ``order_by``, equal for
+    about as many rows as one task can sort.
+
+    The whole sort key sets the boundaries, so rows that agree in its first columns
+    (one product's sales of one day) are spread too; rows that agree in all of it
+    stay together. The boundaries come from a sample, which may differ if it is
+    drawn again, so the numbered rows are stored in the checkpoint folder."""
+    work_root(df.sparkSession)
+    return df.repartitionByRange(*_cols(order_by)).withColumn(out, F.spark_partition_id()).checkpoint()

@@ -1,11 +1,11 @@
 """Exact and approximate quantiles over long-format values.
 
 ``percentile`` keeps every distinct value of a group in one buffer, which a
-high-cardinality column at scale cannot afford. The exact path here finds the
-needed order statistics in three bounded steps: value counts (combined on the
-map side), coarse range buckets from ``percentile_approx`` with cumulative
-counts over a small bucket table, and a sorted window inside only the buckets
-that hold a wanted rank. Quantiles use linear interpolation between order
+high-cardinality column at scale cannot afford. The exact path here selects the
+wanted order statistics by radix: numbers are given whole-number codes in the same
+order, and each pass over the values counts them by the next digit of the code
+among those that share the digits found so far. So a pass shuffles counts only, and
+nothing is sorted or sampled. Quantiles use linear interpolation between order
 statistics at position ``p * (n - 1)``.
 """
 
@@ -13,9 +13,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scour.session import new_output_path
+from scour.sources.tables import write_parquet
+
+#: Bits of a code that come after each of its digits, the highest first.
+DIGITS = (42, 21, 0)
+_SMALLEST_NORMAL = 2.0**-1022
+
+
+def number_code(number: Column) -> Column:
+    """A long for each double, in the same order; equal numbers have equal codes.
+
+    It is the number's exponent followed by its 52-bit fraction, as a floating-point
+    number is stored. NaN comes last, as in Spark's own order."""
+    size = F.abs(number.cast("double"))
+    guess = F.floor(F.log2(size))
+
+    def power(e: Column) -> Column:
+        return F.pow(F.lit(2.0), e)
+
+    # The logarithm may round to the next whole number.
+    exponent = guess + F.when(size / power(guess) >= 2, 1).when(size / power(guess) < 1, -1).otherwise(0)
+    code = (
+        F.when(F.isnan(size), F.lit((2047 << 52) + 1))
+        .when(size < _SMALLEST_NORMAL, (size / 2.0**-1074).cast("long"))
+        .when(size == float("inf"), F.lit(2047 << 52))
+        .otherwise(F.transform(F.array(exponent), lambda e: (e + 1023) * (1 << 52) + ((size / power(e) - 1) * 2.0**52).cast("long"))[0])
+    )
+    return F.when(number < 0, -code).otherwise(code)
+
 
 def exact_quantiles(
     values: DataFrame,
@@ -23,61 +52,48 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     names: Sequence[str],
-    buckets: int = 256,
     weight: str | None = None,
 ) -> DataFrame:
     """One row per key with columns ``names`` (quantiles at ``probs``) and
     ``n`` (non-null values). ``values`` holds (keys..., value) rows, each
     counted ``weight`` times when given (value counts); nulls are ignored,
-    NaN must already be removed. Keys with no value are absent."""
+    NaN must already be removed. Keys with no value are absent.
+
+    ``values`` is read once for each digit. What a pass found is written to the
+    work folder: Spark then knows its size, and broadcasts it if that is small."""
     keys = list(keys)
-    v = F.col(value)
-    count = F.sum(weight) if weight else F.count("*")
-    vc = values.where(v.isNotNull()).groupBy(*keys, value).agg(count.cast("long").alias("_cnt"))
-    fractions = [i / buckets for i in range(1, buckets)]
-    splits = vc.groupBy(*keys).agg(
-        F.percentile_approx(value, fractions, 10000).alias("_splits"),
-        F.sum("_cnt").alias("n"),
-    )
-    bucketed = vc.join(splits, keys).withColumn(
-        "_b", F.size(F.filter("_splits", lambda s: s <= v))
-    ).drop("_splits")
-    per_bucket = bucketed.groupBy(*keys, "_b").agg(F.sum("_cnt").alias("_bcnt"), F.first("n").alias("n"))
-    w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.withColumn("_before", F.coalesce(F.sum("_bcnt").over(w), F.lit(0)))
-
-    # Wanted 0-based ranks: floor and ceil of p * (n - 1) for every p.
-    pos = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
-    ranks = F.array(
-        *[
-            F.struct(F.lit(i).alias("_i"), F.floor(p).cast("long").alias("_lo"), F.ceil(p).cast("long").alias("_hi"), p.alias("_pos"))
-            for i, p in enumerate(pos)
-        ]
-    )
-    wanted = splits.select(*keys, F.inline(ranks))
-    wanted_ranks = wanted.select(*keys, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_r"))
-    located = wanted_ranks.join(per_bucket, keys).where(
-        (F.col("_r") >= F.col("_before")) & (F.col("_r") < F.col("_before") + F.col("_bcnt"))
-    ).select(*keys, "_b", "_r", "_before")
-
-    chosen = bucketed.join(located.select(*keys, "_b").distinct(), keys + ["_b"], "left_semi")
-    within = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    chosen = chosen.withColumn("_end", F.sum("_cnt").over(within))
-    hit = located.join(chosen, keys + ["_b"]).where(
-        (F.col("_r") >= F.col("_before") + F.col("_end") - F.col("_cnt")) & (F.col("_r") < F.col("_before") + F.col("_end"))
-    ).select(*keys, "_r", F.col(value).alias("_v"))
-
-    lo = hit.select(*keys, F.col("_r").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = hit.select(*keys, F.col("_r").alias("_hi"), F.col("_v").alias("_vhi"))
-    frac = F.col("_pos") - F.col("_lo")
-    q = F.when((frac == 0) | (F.col("_vlo") == F.col("_vhi")), F.col("_vlo")).otherwise(
-        F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))
-    )
-    solved = wanted.join(lo, keys + ["_lo"]).join(hi, keys + ["_hi"]).select(*keys, "_i", q.alias("_q"))
-    out = solved.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)]
-    )
-    return out.join(splits.select(*keys, "n"), keys)
+    spark = values.sparkSession
+    count = (F.sum(weight) if weight else F.count("*")).cast("long").alias("_cnt")
+    coded = values.where(F.col(value).isNotNull()).withColumn("_code", number_code(F.col(value)))
+    found = None
+    for after, before in zip(DIGITS, (None, *DIGITS)):
+        digit = F.shiftright("_code", after).alias("_digit")
+        if found is None:
+            counts = coded.groupBy(*keys, digit).agg(count, F.min(value).alias("_v"))
+            counts = counts.withColumn("n", F.sum("_cnt").over(Window.partitionBy(*keys)))
+            at = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+            ranks = F.array_distinct(F.array(*[r(p).cast("long") for p in at for r in (F.floor, F.ceil)]))
+            running = Window.partitionBy(*keys).orderBy("_digit")
+            placed = counts.withColumn("_until", F.sum("_cnt").over(running)).withColumn("_rank", F.explode(ranks)).withColumn("_left", F.col("_rank"))
+        else:
+            inside = coded.withColumn("_prefix", F.shiftright("_code", before)).join(found, [*keys, "_prefix"])
+            counts = inside.groupBy(*keys, "n", "_rank", "_left", digit).agg(count, F.min(value).alias("_v"))
+            running = Window.partitionBy(*keys, "_rank").orderBy("_digit")
+            placed = counts.withColumn("_until", F.sum("_cnt").over(running))
+        start = F.col("_until") - F.col("_cnt")
+        hit = placed.where((F.col("_left") >= start) & (F.col("_left") < F.col("_until")))
+        hit = hit.select(*keys, "n", "_rank", (F.col("_left") - start).alias("_left"), F.col("_digit").alias("_prefix"), "_v")
+        found = write_parquet(hit, new_output_path(spark, "quantile_ranks"))
+        found = found if after == 0 else found.drop("_v")
+
+    at_rank = found.groupBy(*keys).agg(F.first("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("_rank", "_v"))).alias("_at"))
+
+    def quantile(p: float) -> Column:
+        place = F.lit(float(p)) * (F.col("n") - 1)
+        low, high = (F.col("_at")[r(place).cast("long")] for r in (F.floor, F.ceil))
+        return F.when(low == high, low).otherwise(low + (place - F.floor(place)) * (high - low))
+
+    return at_rank.select(*keys, *[quantile(p).alias(name) for p, name in zip(probs, names)], "n")
 
 
 def approx_quantiles(

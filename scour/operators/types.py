@@ -92,21 +92,9 @@ def text_number(c: Column) -> Column:
     return parse_plain_number(c, allow_non_finite=True)
 
 
-def _evidence(counts: DataFrame, keys: Sequence[str], prefix: str, with_numbers: bool, with_dates: bool) -> DataFrame:
-    cnt = F.col("cnt")
-    num = F.col("num")
-    aggs = [F.sum(cnt).alias(f"{prefix}_n"), F.count("*").alias(f"{prefix}_distinct")]
-    if with_numbers:
-        frac = num.isNotNull() & (F.isnan(num) | (F.abs(num) == F.lit(float("inf"))) | (num != F.floor(num)))
-        aggs += [
-            F.sum(F.when(num.isNotNull(), cnt).otherwise(0)).alias(f"{prefix}_parsed"),
-            F.max(frac.cast("int")).alias(f"{prefix}_frac"),
-            F.count_distinct(num).alias(f"{prefix}_num_distinct"),
-            F.sum(F.when(~parses_as_date(F.col("value")), cnt).otherwise(0)).alias(f"{prefix}_not_date"),
-        ]
-    if with_dates:
-        aggs.append(F.sum(F.when(F.col("value").rlike(DATE_LIKE_PATTERN), cnt).otherwise(0)).alias(f"{prefix}_date_like"))
-    return counts.groupBy(*keys).agg(*aggs)
+def value_counts(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How often each column holds each value: keys, value, num and cnt."""
+    return cells.groupBy(*keys, "value", "num").agg(F.count("*").alias("cnt"))
 
 
 def semantic_types(
@@ -116,13 +104,15 @@ def semantic_types(
     order: str | None = None,
     sample: int = 1000,
     date_sample: int = 20,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Semantic type of every column in ``columns`` (a frame of ``keys``).
 
     ``cells`` holds keys, value (exact text, null when missing) and num (the
     value as a number, or null where it does not parse). V is a column's
     non-null values; S its first ``sample`` and D its first ``date_sample``
-    values by ``order`` (all of V when ``order`` is None). First rule wins:
+    values by ``order`` (all of V when ``order`` is None). ``counts`` may give the
+    cells' ``value_counts`` where they are known. First rule wins:
 
     * no values: empty;
     * over 90% of S numeric: float if one is fractional or infinite, else
@@ -132,30 +122,26 @@ def semantic_types(
       50 distinct values: categorical; else text.
     """
     keys = list(keys)
-    v = cells.where(F.col("value").isNotNull())
-    v_counts = v.groupBy(*keys, "value", "num").agg(F.count("*").alias("cnt"))
-    v_ev = _evidence(v_counts, keys, "v", with_numbers=order is None, with_dates=order is None)
+    present = F.col("value").isNotNull()
+    counts = (value_counts(cells, keys) if counts is None else counts).where(present)
+    cnt, num = F.col("cnt"), F.col("num")
     if order is None:
-        ev = v_ev.select(
-            *keys,
-            "v_n",
-            "v_distinct",
-            F.col("v_n").alias("s_n"),
-            F.col("v_parsed").alias("s_parsed"),
-            F.col("v_frac").alias("s_frac"),
-            F.col("v_num_distinct").alias("s_num_distinct"),
-            F.col("v_not_date").alias("s_not_date"),
-            F.col("v_n").alias("d_n"),
-            F.col("v_date_like").alias("d_date_like"),
-        )
+        sampled = counts.withColumn("first", cnt)
     else:
-        w = Window.partitionBy(*keys).orderBy(order)
-        ranked = v.withColumn("_rk", F.row_number().over(w))
-        s = ranked.where(F.col("_rk") <= sample).groupBy(*keys, "value", "num").agg(F.count("*").alias("cnt"))
-        d = ranked.where(F.col("_rk") <= date_sample).groupBy(*keys, "value", "num").agg(F.count("*").alias("cnt"))
-        s_ev = _evidence(s, keys, "s", with_numbers=True, with_dates=False).drop("s_distinct")
-        d_ev = _evidence(d, keys, "d", with_numbers=False, with_dates=True).drop("d_distinct")
-        ev = v_ev.join(s_ev, keys).join(d_ev, keys)
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+        ranked = cells.where(present).withColumn("_rk", rank).where(F.col("_rk") <= sample)
+        sampled = ranked.groupBy(*keys, "value", "num").agg(F.count("*").alias("cnt"), F.count_if(F.col("_rk") <= date_sample).alias("first"))
+    fraction = num.isNotNull() & (F.isnan(num) | (F.abs(num) == F.lit(float("inf"))) | (num != F.floor(num)))
+    ev = sampled.groupBy(*keys).agg(
+        F.sum(cnt).alias("s_n"),
+        F.sum(F.when(num.isNotNull(), cnt).otherwise(0)).alias("s_parsed"),
+        F.max(fraction.cast("int")).alias("s_frac"),
+        F.count_distinct(num).alias("s_num_distinct"),
+        F.sum(F.when(~parses_as_date(F.col("value")), cnt).otherwise(0)).alias("s_not_date"),
+        F.sum("first").alias("d_n"),
+        F.sum(F.when(F.col("value").rlike(DATE_LIKE_PATTERN), F.col("first")).otherwise(0)).alias("d_date_like"),
+    )
+    ev = counts.groupBy(*keys).agg(F.sum(cnt).alias("v_n"), F.count("*").alias("v_distinct")).join(ev, keys)
     n = F.col("v_n")
     parsed_share = F.col("s_parsed") / F.col("s_n")
     ratio = F.col("v_distinct") / n
