@@ -11,6 +11,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import (
+    AnalysisException,
+    ArithmeticException,
+    ArrayIndexOutOfBoundsException,
+    DateTimeException,
+    IllegalArgumentException,
+    NumberFormatException,
+    PySparkTypeError,
+    PySparkValueError,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +33,21 @@ class CleaningError(ValueError):
     """An operator cannot apply to the given table or column."""
 
 
+#: Errors that follow from the data or the settings, so that trying again is of no
+#: use. Others, such as lost executors, end a run and are tried again by the next.
+DATA_ERRORS = (
+    CleaningError,
+    AnalysisException,
+    ArithmeticException,
+    ArrayIndexOutOfBoundsException,
+    DateTimeException,
+    IllegalArgumentException,
+    NumberFormatException,
+    PySparkTypeError,
+    PySparkValueError,
+)
+
+
 def _field(df: DataFrame, name: str) -> T.StructField:
     for f in df.schema.fields:
         if f.name == name:
@@ -161,6 +186,9 @@ def impute_constant(df: DataFrame, column: str, value: str, widen: bool = True)
     filled with the raw value, or with ``widen=False`` it is an error."""
     f = _field(df, column)
     cast = F.lit(value).try_cast(f.dataType)
+    if isinstance(f.dataType, T.BooleanType):
+        # Only the two words are booleans; Spark's cast also takes 0, yes, t and the like.
+        cast = F.when(F.lower(F.trim(F.lit(value))).isin("true", "false"), cast)
     probe = df.sparkSession.range(1).select(cast.alias("v")).first()["v"]
     if probe is None and value is not None:
         if not widen:
