@@ -13,7 +13,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -41,6 +41,10 @@ _BOILERPLATE = frozenset(
 )
 _HINTS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _LEGAL = re.compile(r"©|\ball rights reserved\b|\bcookies?\b", re.I)
+#: Of these, what readers write: it may well be longer than the article.
+_READERS = frozenset("comment comments disqus replies".split())
+#: Words from which on a block without an end mark still counts as prose.
+_LONG = 15
 #: Start of the classifier's weights: constant, share of text in links, log of words, ends as a sentence does, legal words, heading.
 WEIGHTS = (-1.5, -4.0, 0.7, 0.7, -2.0, 1.0)
 #: What markup adds to a block's score: it says what its parts are for.
@@ -57,21 +61,58 @@ class Block:
     features: tuple[float, ...]
 
 
-def _purpose(tag: str, attributes: str) -> tuple[bool, bool]:
-    """Whether an element says that it holds content, and that it holds boilerplate."""
+@dataclass
+class Purpose:
+    """What an element says that it holds."""
+
+    content: bool = False
+    boilerplate: bool = False
+    readers: bool = False
+
+
+def _purpose(tag: str, attributes: str) -> Purpose:
     words = [re.split(r"[\s_-]+", "".join(m).lower()) for m in _HINTS.findall(attributes)]
     if tag in ("html", "body"):
-        return False, False
-    if tag in ("article", "main"):
-        return (False, True) if any(w[0] in _BOILERPLATE for w in words) else (True, False)
+        return Purpose()
     hints = {w for group in words for before, w in zip(["", *group], group) if before not in ("has", "with", "no")}
-    boilerplate = tag in ("nav", "footer", "aside", "form", "menu", "dialog", "head") or not hints.isdisjoint(_BOILERPLATE)
-    return not boilerplate and not hints.isdisjoint(_CONTENT), boilerplate
+    if tag in ("article", "main"):
+        boilerplate = any(w[0] in _BOILERPLATE for w in words)
+    else:
+        boilerplate = tag in ("nav", "footer", "aside", "form", "menu", "dialog", "head") or not hints.isdisjoint(_BOILERPLATE)
+    return Purpose(tag in ("article", "main") or not hints.isdisjoint(_CONTENT), boilerplate, boilerplate and not hints.isdisjoint(_READERS))
+
+
+def _judge(found: list[Block], purposes: dict[int, Purpose]) -> None:
+    """Mark each block by the purposes of the elements around it.
+
+    An element that holds most of the page's prose isn't taken for boilerplate if it
+    also claims to be content or no other part of the page does: pages stand in one
+    large form, or have the class of a layout with a sidebar. What readers write is
+    only taken for the article if there is no other prose."""
+    prose = [len(b.text.split()) if b.features[1] < 0.5 and (b.features[3] or b.text.count(" ") >= _LONG) else 0 for b in found]
+    inside: Counter = Counter()
+    for block, words in zip(found, prose):
+        inside.update(dict.fromkeys(block.path, words))
+    total = sum(prose)
+    claimed = any(
+        b.features[1] < 0.5 and any(purposes[n].content for n in b.path) and not any(purposes[n].boilerplate for n in b.path) for b in found
+    )
+
+    def believed(n: int) -> bool:
+        if purposes[n].readers:
+            return inside[n] < total
+        return purposes[n].boilerplate and (2 * inside[n] <= total or claimed and not purposes[n].content)
+
+    boilerplate = {n for n in purposes if believed(n)}
+    for block in found:
+        block.boilerplate = not boilerplate.isdisjoint(block.path)
+        block.content = any(purposes[n].content and n not in boilerplate for n in block.path)
 
 
 def blocks(page: str) -> list[Block]:
     """The page's blocks of text in order, without scripts, styles, comments in the markup and form fields."""
-    stack = [("", 0, False, False)]  # tag, number, in content, in boilerplate
+    stack = [("", 0, False)]  # tag, number, in content
+    purposes = {0: Purpose()}
     found: list[Block] = []
     pieces: list[str] = []
     linked = link = count = 0
@@ -84,7 +125,7 @@ def blocks(page: str) -> list[Block]:
                 1.0, min(1.0, linked / len(text)), math.log1p(text.count(" ") + 1), float(text[-1] in ".!?:;\"'”»…"),
                 float(bool(_LEGAL.search(text))), float(any(tag in ("h1", "h2", "h3") for tag, *_ in stack)),
             )
-            found.append(Block(text, tuple(n for _, n, *_ in stack), stack[-1][2], stack[-1][3], features))
+            found.append(Block(text, tuple(n for _, n, _ in stack), False, False, features))
         pieces, linked = [], 0
 
     for m in _TOKEN.finditer(page):
@@ -107,12 +148,13 @@ def blocks(page: str) -> list[Block]:
             continue
         if stack[-1][0] == "p" or stack[-1][0] == tag in ("li", "dt", "dd", "tr", "td", "th"):
             stack.pop()
-        content, boilerplate = _purpose(tag, m["attributes"])
         count += 1
-        _, _, in_content, in_boilerplate = stack[-1]
-        boilerplate = boilerplate or (tag == "header" and not in_content)
-        stack.append((tag, count, in_content or content, in_boilerplate or boilerplate))
+        purposes[count] = purpose = _purpose(tag, m["attributes"])
+        in_content = stack[-1][2]
+        purpose.boilerplate |= tag == "header" and not in_content
+        stack.append((tag, count, in_content or purpose.content and not purpose.boilerplate))
     end_block()
+    _judge(found, purposes)
     return found
 
 
@@ -139,30 +181,35 @@ def minimum_cut(gains: list[float], edges: list[tuple[int, int, float]]) -> list
         room[a][b] = room[a].get(b, 0.0) + c
         room[b][a] = room[b].get(a, 0.0) + c
     left = list(gains)  # above 0: flow that the source can still send, below: that the sink can take
-    while True:
-        came_from = {i: i for i, g in enumerate(left) if g > 1e-9}
-        queue, end = deque(came_from), None
-        while queue and end is None:
-            a = queue.popleft()
-            for b, c in room[a].items():
-                if c > 1e-9 and b not in came_from:
-                    came_from[b] = a
-                    if left[b] < -1e-9:
-                        end = b
-                        break
-                    queue.append(b)
-        if end is None:
-            return [i in came_from for i in range(len(gains))]
-        path = [end]
-        while came_from[path[-1]] != path[-1]:
-            path.append(came_from[path[-1]])
-        steps = list(zip(path[1:], path))
-        flow = min(left[path[-1]], -left[end], *[room[a][b] for a, b in steps])
-        left[path[-1]] -= flow
-        left[end] += flow
-        for a, b in steps:
-            room[a][b] -= flow
-            room[b][a] += flow
+    cut_off = [False] * len(gains)
+    for start, gain in enumerate(gains):
+        while gain > 1e-9 and left[start] > 1e-9 and not cut_off[start]:
+            came_from, queue, end = {start: start}, deque([start]), None
+            while queue and end is None:
+                a = queue.popleft()
+                for b, c in room[a].items():
+                    if c > 1e-9 and b not in came_from and not cut_off[b]:
+                        came_from[b] = a
+                        if left[b] < -1e-9:
+                            end = b
+                            break
+                        queue.append(b)
+            if end is None:
+                # No flow will ever leave these nodes again, so no later search enters them.
+                for a in came_from:
+                    cut_off[a] = True
+                break
+            path = [end]
+            while path[-1] != start:
+                path.append(came_from[path[-1]])
+            steps = list(zip(path[1:], path))
+            flow = min(left[start], -left[end], *[room[a][b] for a, b in steps])
+            left[start] -= flow
+            left[end] += flow
+            for a, b in steps:
+                room[a][b] -= flow
+                room[b][a] += flow
+    return cut_off
 
 
 def main_text(page: str | None, weights: tuple[float, ...] = WEIGHTS) -> str:

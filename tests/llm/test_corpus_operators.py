@@ -8,6 +8,7 @@ import itertools
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -214,6 +215,38 @@ def test_main_text_of_a_page():
     assert main_text(None) == main_text("") == main_text("<p></p>") == ""
 
 
+@pytest.mark.parametrize(
+    "around",
+    [
+        "<form id=aspnetForm><article>{}</article></form>",
+        '<div class="content sidebar-right">{}</div>',
+        '<div class="article share-enabled">{}</div>',
+        '<div class="banner-top layout"><article>{}</article></div>',
+        '<article class="ad free">{}</article>',
+        '<article class="post comments-open">{}</article>',
+    ],
+)
+def test_main_text_survives_misleading_names(around):
+    paragraphs = [f"Paragraph {i} tells at some length what happened by the river in the {w} that year." for i, w in enumerate(WORDS[:5])]
+    menu = "<nav><a href=/>Home</a> <a href=/n>News</a></nav><div class=sidebar><div class=content><p>Read our other stories about the weather.</div></div>"
+    comments = "<section class=comments><p>I was there too, and it was not like that at all.<p>Thanks for writing this.</section>"
+    page = menu + around.format("".join(f"<p>{p}</p>" for p in paragraphs)) + comments + "<footer>All rights reserved.</footer>"
+    assert main_text(page) == "\n".join(paragraphs)
+
+
+def test_comments_may_be_longer_than_the_article():
+    comments = "".join(f"<article class=comment><p>Reader {i} found this hard to believe and says so at length.</article>" for i in range(40))
+    assert main_text(f"<main><p>The bridge opened on Monday after two years of work.</p></main><div id=comments>{comments}</div>") == "The bridge opened on Monday after two years of work."
+
+
+def test_long_pages_are_cut_in_time():
+    draw = random.Random(3)
+    rows = [f"<p>Sentence {i} of the long report is here.</p>" if draw.random() < 0.7 else f"<li><a href=/{i}>Link {i}</a></li>" for i in range(20_000)]
+    began = time.process_time()
+    text = main_text(f"<div>{''.join(rows)}</div>")
+    assert time.process_time() - began < 5 and text.count("Sentence") > 12_000
+
+
 def test_minimum_cut_is_cheapest():
     draw = random.Random(7)
     for _ in range(60):
