@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from scour.functions.dates import parse_mixed_timestamp
 from scour.functions.nulls import NULL_TOKENS
 from scour.functions.numbers import is_finite, parse_plain_number
 from scour.operators import browse, clean, profile
 from scour.operators.spellings import inconsistent_spellings
-from scour.session import new_output_path, read_table
-from scour.sources.tables import write_with_row_audit
+from scour.session import lasting_path, new_output_path, read_table, table_path
+from scour.sources.tables import read_if_written, write_with_row_audit
 
 LEDGER = "sales_ledger"
 
@@ -161,6 +162,26 @@ SELECT * FROM (
 """
 
 
+def last_page_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jump to the last page of 100 rows in arrival order. The first call stores the
+    ledger in that order; later ones, for whatever page, read only where it is."""
+    ledger = _ledger(spark, data_dir)
+    path = lasting_path(spark, "ledger_by_arrival", table_path(data_dir, LEDGER))
+    schema = StructType([*ledger.schema, StructField("pos", LongType()), StructField("_block", LongType())])
+    if read_if_written(spark, path, schema).isEmpty():
+        browse.write_snapshot(ledger, [("recorded_at", "asc"), ("entry_id", "asc")], path)
+    snapshot = read_if_written(spark, path, schema)
+    last = max(1, -(-snapshot.count() // 100))
+    return browse.snapshot_page(snapshot, last, 100, ["entry_id", "recorded_at", "product_name", "quantity", "unit_price"])
+
+
+LEDGER_LAST_PAGE_SQL = """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY recorded_at, entry_id) AS pos, entry_id, recorded_at, product_name, quantity, unit_price
+  FROM sales_ledger) WHERE pos > (SELECT (count(*) - 1) // 100 * 100 FROM sales_ledger)
+"""
+
+
 def group_rows_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts by region, channel within region, and a grand total."""
     return browse.group_rows(_ledger(spark, data_dir), ["region", "channel"])

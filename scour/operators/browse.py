@@ -134,6 +134,29 @@ def page_rows(
     return numbered.where(F.col(position) > (page - 1) * size).select(position, *visible)
 
 
+#: Rows of a sorted snapshot that are stored together.
+BLOCK_ROWS = 100_000
+
+
+def write_snapshot(df: DataFrame, keys: Sequence[tuple[str, str]], path: str, position: str = "pos") -> None:
+    """Store the table in ``keys`` order, numbered by ``position``, in a folder for
+    every ``BLOCK_ROWS`` rows, so that any page can be read without the rest.
+    ``path`` must hold no rows yet."""
+    numbered = sort_rows(df, keys, position).withColumn("_block", F.floor((F.col(position) - 1) / BLOCK_ROWS))
+    numbered.write.mode("append").partitionBy("_block").parquet(path)
+
+
+def snapshot_page(snapshot: DataFrame, page: int, size: int = 100, columns: Sequence[str] | None = None, position: str = "pos") -> DataFrame:
+    """Rows of 1-based ``page`` of a stored snapshot, as :func:`page_rows` gives
+    them. Only the one or two blocks that hold the page are read."""
+    if size not in PAGE_SIZES or page < 1:
+        raise ValueError(f"pages are numbered from 1 and their size is one of {PAGE_SIZES}")
+    first, last = (page - 1) * size + 1, page * size
+    blocks = sorted({(first - 1) // BLOCK_ROWS, (last - 1) // BLOCK_ROWS})
+    rows = snapshot.where(F.col("_block").isin(blocks) & F.col(position).between(first, last))
+    return rows.select(position, *[col(c) for c in (columns or [c for c in snapshot.columns if c not in (position, "_block")])])
+
+
 def group_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Row counts at every grouping level of ``columns`` (a rollup): level 0 is
     the finest groups, each higher level rolls up one more trailing column,

@@ -62,22 +62,31 @@ def score_columns(missing_pct: Column, duplicate_pct: Column) -> list[Column]:
     ]
 
 
+def row_digest(df: DataFrame) -> list[Column]:
+    """Two 64-bit hashes of a whole row, equal for equal rows (nulls equal, NaN
+    equal). Among a million million rows, two different ones agree in both with a
+    chance of about one in 10^14."""
+    # Spark's hash passes over nulls, so it also gets where they are.
+    cells = [x for c in df.columns for x in (col(c), col(c).isNull())]
+    return [F.xxhash64(*cells).alias("_h1"), F.xxhash64(F.lit(1), *cells).alias("_h2")]
+
+
 def quality_summary(df: DataFrame) -> DataFrame:
     """One row: rows, columns, total_cells, null_cells, missing_pct,
     duplicate_rows, duplicate_pct, score, quality_score, status.
 
-    Rows are grouped on every column (nulls equal, NaN equal); the group sizes
-    give the row count, the duplicate count (rows beyond the first of each
-    group) and the missing cells (group size times missing cells of its key),
-    so the whole summary costs one shuffle of distinct rows, combined on the
-    map side even when one row repeats a third of the table."""
+    Rows are grouped by their digests; the group sizes give the row count and the
+    duplicate count (rows beyond the first of each group). So the whole summary
+    costs one shuffle of 128 bits and two counts for each distinct row, however
+    wide it is, combined on the map side even when one row repeats a third of the
+    table."""
     ncols = len(df.columns)
-    groups = df.groupBy(*[col(c) for c in df.columns]).agg(F.count("*").alias("_n"))
-    groups = groups.select("_n", missing_count_in_row(df).alias("_m"))
+    digests = df.select(*row_digest(df), missing_count_in_row(df).alias("_m"))
+    groups = digests.groupBy("_h1", "_h2").agg(F.count("*").alias("_n"), F.sum("_m").alias("_m"))
     agg = groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"),
-        F.coalesce(F.sum(F.col("_n") * F.col("_m")), F.lit(0)).cast("long").alias("null_cells"),
+        F.coalesce(F.sum("_m"), F.lit(0)).cast("long").alias("null_cells"),
     )
     total = F.col("rows") * F.lit(ncols)
     missing_pct = F.try_divide(F.col("null_cells") * 100.0, total.cast("double"))

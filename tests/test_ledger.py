@@ -1,7 +1,10 @@
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
 from scour.jobs import ledger
+from scour.operators import browse, profile
 from tests.oracle import assert_same, duck
 
 
@@ -16,6 +19,7 @@ def data_dir(request, data_root):
         (ledger.quality_score_ledger, ledger.LEDGER_QUALITY_SCORE_SQL),
         (ledger.filter_rows_ledger, ledger.LEDGER_FILTER_ROWS_SQL),
         (ledger.page_rows_ledger, ledger.LEDGER_PAGE_ROWS_SQL),
+        (ledger.last_page_ledger, ledger.LEDGER_LAST_PAGE_SQL),
         (ledger.group_rows_ledger, ledger.LEDGER_GROUP_ROWS_SQL),
         (ledger.coerce_unit_price, ledger.LEDGER_UNIT_PRICE_SQL),
     ],
@@ -72,3 +76,24 @@ def test_null_tokens_idempotent(spark, data_dir):
     twice = ledger.normalize_null_tokens(once)
     assert once.exceptAll(twice).count() == 0
     assert once.where(F.col("unit_price").isin("N/A", "null", "NaN", "")).count() == 0
+
+
+def test_pages_of_a_snapshot_read_only_their_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(browse, "BLOCK_ROWS", 120)
+    df = spark.createDataFrame([((i * 7919) % 1000, f"r{i}") for i in range(1000)], "k int, t string")
+    browse.write_snapshot(df, [("k", "desc")], str(tmp_path / "sorted"))
+    snapshot = spark.read.parquet(str(tmp_path / "sorted"))
+    for page in (1, 2, 13, 20, 21):
+        found = browse.snapshot_page(snapshot, page, 50)
+        want = browse.page_rows(df, [("k", "desc")], page, 50)
+        assert found.columns == want.columns and sorted(found.collect()) == sorted(want.collect())
+    for block in (tmp_path / "sorted").glob("_block=*"):
+        if block.name != "_block=5":
+            shutil.move(block, tmp_path / f"other{block.name}")
+    assert browse.snapshot_page(spark.read.parquet(str(tmp_path / "sorted")), 13, 50).count() == 50
+
+
+def test_rows_differ_where_only_their_nulls_do(spark):
+    rows = [(None, 1, 0.0), (1, None, 0.0), (1, None, -0.0), (1, 1, float("nan")), (1, 1, float("nan")), (1, 1, None)]
+    found = profile.quality_summary(spark.createDataFrame(rows, "a int, b int, x double")).first()
+    assert (found["rows"], found["duplicate_rows"], found["null_cells"]) == (6, 2, 6)
