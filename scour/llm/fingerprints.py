@@ -78,11 +78,13 @@ def peel(a: Column, b: Column, width: int = WIDTH) -> Column:
     def step(s: Column, _: Column) -> Column:
         def take_out(found: Column) -> Column:
             rest = F.transform(s["cells"], lambda c, i: _add(c, i, found, -1))
-            return F.when(F.size(found) == 0, s).otherwise(F.struct(rest.alias("cells"), F.concat(s["keys"], found["key"]).alias("keys")))
+            done = F.struct(s["cells"].alias("cells"), s["keys"].alias("keys"), F.lit(False).alias("going"))
+            return F.when(F.size(found) == 0, done).otherwise(F.struct(rest.alias("cells"), F.concat(s["keys"], found["key"]).alias("keys"), F.lit(True).alias("going")))
 
-        return bind(F.array_distinct(F.transform(F.filter(s["cells"], single), lambda c: _placed(c["n"], c["key"], width))), take_out)
+        singles = F.array_distinct(F.transform(F.filter(s["cells"], single), lambda c: _placed(c["n"], c["key"], width)))
+        return F.when(s["going"], bind(singles, take_out)).otherwise(s)
 
-    start = F.struct(cells.alias("cells"), F.array().cast("array<long>").alias("keys"))
+    start = F.struct(cells.alias("cells"), F.array().cast("array<long>").alias("keys"), F.lit(True).alias("going"))
     empty = lambda c: (c["n"] == 0) & (c["key"] == 0)
     return F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), start, step, lambda s: F.when(F.forall(s["cells"], empty), s["keys"]))
 
