@@ -33,17 +33,22 @@ def turn_faults(turns: list[tuple[int, str]]) -> str:
 
 
 def _suffix_bounds(initials: list[str], faults: str) -> list[dict[str, int]]:
-    """For each turn and the role wanted there (u or a), the least that this turn and
-    those after it can cost if system turns could stand anywhere."""
-    bounds = [{"u": 0, "a": INSERT}]
+    """For each turn, the least that it and those after it can cost, by the role wanted
+    there: u or a, or "" as long as no turn stays. That a system turn can't stand
+    alone is left out of account."""
+    bounds = [{"": 0, "u": 0, "a": INSERT}]
     for initial, fault in zip(reversed(initials), reversed(faults)):
         after, extra, least = bounds[-1], TRUNCATED if fault == TRUNCATED_TURN else 0, {}
+        stays = fault not in (BLANK_TURN, DUPLICATE_TURN)
         for role, other in ("ua", "au"):
             least[role] = DELETE + after[role]
-            if fault not in (BLANK_TURN, DUPLICATE_TURN):
-                stays = after[role] if initial == "s" else after[other] + (KEEP if initial == role else REROLE)
-                least[role] = min(least[role], stays + extra, after[other] + REROLE + extra)
-        bounds.append({role: min(least[role], least[other] + INSERT) for role, other in ("ua", "au")})
+            if stays:
+                least[role] = min(least[role], after[other] + (KEEP if initial == role else REROLE) + extra)
+        found = {role: min(least[role], least[other] + INSERT) for role, other in ("ua", "au")}
+        found[""] = min(DELETE + after[""], found["u"])
+        if stays and initial == "s":
+            found[""] = min(found[""], KEEP + extra + after["u"])
+        bounds.append(found)
     return bounds[::-1]
 
 
@@ -74,7 +79,7 @@ def cheapest_repair(initials: list[str], faults: str) -> tuple[int, str]:
         return steps
 
     def least(i: int, before: str, cost: int, audit: str) -> tuple[int, str]:
-        return cost + bounds[i][FOLLOWS[before][-1]], audit
+        return cost + bounds[i][before and FOLLOWS[before]], audit
 
     node = start = (0, "", 0, "")
     while node[0] < n or node[1] not in ENDS:
