@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scour.jobs.file_tables import file_columns, typed_value
-from scour.jobs.uploads import KEYS, null_token_cells, parsed_rows, upload_files
+from scour.jobs.uploads import null_token_cells, parsed_rows, upload_files
 from scour.operators import reports
 from scour.operators.types import infer_cell_types, text_number
 from scour.session import new_output_path, work_root

@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from scour.jobs import ledger
 from scour.operators.evaluate import prepare_features
