@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 from scour.functions.dates import parse_mixed_timestamp
 from scour.functions.numbers import is_finite
 from scour.jobs import streams
+from scour.streaming.commits import committed
+from scour.streaming.ledger import late_cutoff_stream
 from tests.oracle import assert_same, duck
 
 
@@ -47,3 +49,18 @@ def test_late_cutoff_matches_batch(spark, data_dir):
     g = {r.sale_day: (r.rows, round(r.amount, 6), r.too_late) for r in got.collect()}
     w = {r.sale_day: (r.rows, round(r.amount, 6), r.too_late) for r in want.collect()}
     assert g == w
+
+
+@pytest.fixture(scope="module")
+def small_files(spark, tmp_path_factory):
+    """Ten sales in several small files, and their schema."""
+    path = str(tmp_path_factory.mktemp("arriving") / "sales")
+    rows = spark.range(10).selectExpr("id % 7 AS entry_id", "timestamp_ntz '2024-03-05 10:00:00' AS recorded_at", "'2024-03-04' AS sale_date", "1.5D AS total_amount")
+    rows.repartition(5, "entry_id").write.option("maxRecordsPerFile", 2).parquet(path)
+    return path, spark.read.parquet(path).schema
+
+
+def test_small_files_share_a_batch_of_the_cutoff(spark, small_files, tmp_path):
+    got = late_cutoff_stream(spark, *small_files, str(tmp_path)).collect()
+    assert [(r["rows"], r["amount"], r["too_late"]) for r in got] == [(10, 15.0, 0)]
+    assert len(committed(spark, str(tmp_path / "partials"))) == 1
