@@ -5,7 +5,7 @@ from scour.functions.dates import parse_mixed_timestamp
 from scour.functions.numbers import is_finite
 from scour.jobs import streams
 from scour.streaming.commits import committed
-from scour.streaming.ledger import late_cutoff_stream
+from scour.streaming.ledger import daily_quality_stream, late_cutoff_stream
 from tests.oracle import assert_same, duck
 
 
@@ -64,3 +64,9 @@ def test_small_files_share_a_batch_of_the_cutoff(spark, small_files, tmp_path):
     got = late_cutoff_stream(spark, *small_files, str(tmp_path)).collect()
     assert [(r["rows"], r["amount"], r["too_late"]) for r in got] == [(10, 15.0, 0)]
     assert len(committed(spark, str(tmp_path / "partials"))) == 1
+
+
+def test_small_files_share_a_batch_of_daily_quality(spark, small_files, tmp_path):
+    got = daily_quality_stream(spark, *small_files, str(tmp_path)).collect()
+    assert [(r["rows"], r["null_cells"], r["repeats"]) for r in got] == [(10, 0, 3)]
+    assert len(committed(spark, str(tmp_path / "days"))) == 1
