@@ -4,8 +4,10 @@ from pyspark.sql import functions as F
 from scour.functions.dates import parse_mixed_timestamp
 from scour.functions.numbers import is_finite
 from scour.jobs import streams
+from scour.sources import csv_lines
 from scour.streaming.commits import committed
 from scour.streaming.ledger import daily_quality_stream, late_cutoff_stream
+from scour.streaming.uploads import ingest_stream
 from tests.oracle import assert_same, duck
 
 
@@ -70,3 +72,11 @@ def test_small_files_share_a_batch_of_daily_quality(spark, small_files, tmp_path
     got = daily_quality_stream(spark, *small_files, str(tmp_path)).collect()
     assert [(r["rows"], r["null_cells"], r["repeats"]) for r in got] == [(10, 0, 3)]
     assert len(committed(spark, str(tmp_path / "days"))) == 1
+
+
+def test_small_files_share_a_batch_of_uploaded_lines(spark, tmp_path):
+    lines = [(f, n, text) for f in range(4) for n, text in ((1, "a,b"), (2, "1,2"))]
+    spark.createDataFrame(lines, csv_lines.LINES_SCHEMA).repartition(4).write.parquet(str(tmp_path / "lines"))
+    got = ingest_stream(spark, str(tmp_path / "lines"), str(tmp_path / "out")).collect()
+    assert sorted((r["file_id"], r["col_name"], r["value"]) for r in got) == [(f, c, v) for f in range(4) for c, v in (("a", "1"), ("b", "2"))]
+    assert len(committed(spark, str(tmp_path / "out" / "cells"))) == 1
