@@ -6,7 +6,7 @@ from scour.functions.numbers import is_finite
 from scour.jobs import streams
 from scour.sources import csv_lines
 from scour.streaming.commits import committed
-from scour.streaming.ledger import daily_quality_stream, late_cutoff_stream
+from scour.streaming.ledger import daily_quality_stream, dedupe_stream, late_cutoff_stream
 from scour.streaming.uploads import ingest_stream
 from tests.oracle import assert_same, duck
 
@@ -80,3 +80,9 @@ def test_small_files_share_a_batch_of_uploaded_lines(spark, tmp_path):
     got = ingest_stream(spark, str(tmp_path / "lines"), str(tmp_path / "out")).collect()
     assert sorted((r["file_id"], r["col_name"], r["value"]) for r in got) == [(f, c, v) for f in range(4) for c, v in (("a", "1"), ("b", "2"))]
     assert len(committed(spark, str(tmp_path / "out" / "cells"))) == 1
+
+
+def test_small_files_share_a_batch_of_first_arrivals(spark, small_files, tmp_path):
+    got = dedupe_stream(spark, *small_files, str(tmp_path)).collect()
+    assert sorted(r["entry_id"] for r in got) == list(range(7))
+    assert len(committed(spark, str(tmp_path / "rows"))) == 1
