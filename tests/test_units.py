@@ -142,3 +142,16 @@ def test_replay_resumes_without_reapplying(spark, tmp_path):
     assert outcomes2.count() == 4
     assert sorted(again.columns) == sorted(final.columns)
     assert math.isclose(sorted(r.x for r in again.collect())[0], 4.0)
+
+
+def test_replay_stores_the_table_only_when_it_changes(spark, tmp_path):
+    table = spark.createDataFrame([(1, None, "a"), (2, 4.0, None), (2, 4.0, None), (3, None, "b")], "id long, x double, t string")
+    tasks = ["drop_duplicate_rows", "standard_scale", "impute_mean", "impute_median", "standard_scale", "standard_scale", "drop_duplicate_rows", "drop_na_rows"]
+    log = [(i, task, "x", None, i) for i, task in enumerate(tasks + ["drop_na_rows", "impute_mode", "drop_duplicate_rows"] * 5)]
+    actions = spark.createDataFrame(log, "action_id long, task_type string, column_name string, value string, submitted_at long")
+    final, outcomes = replay_actions(spark, table, actions, str(tmp_path / "replay"), batch=10)
+    got = [(r.status, r.rows_affected) for r in outcomes.orderBy("action_id").collect()]
+    nothing = ("no_op", 0)
+    assert got[:8] == [("applied", 1), ("failed", 0), ("applied", 2), nothing, ("applied", 3), nothing, nothing, ("applied", 1)]
+    assert got[8:] == [nothing] * 15
+    assert sorted(r.id for r in final.collect()) == [1, 3] and len(list((tmp_path / "replay" / "versions").iterdir())) == 1
