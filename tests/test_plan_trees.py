@@ -1,9 +1,12 @@
 """Plans that share steps, and scores that survive a failure of the cluster; rows are made up."""
 
+from threading import Barrier
+
 import pytest
 
 import scour.plans.apply as apply_module
 import scour.plans.score as score_module
+from scour.jobs import plans as plan_jobs
 from scour.operators.clean import CleaningError, impute_constant
 from scour.plans.apply import apply_plan, apply_plans
 from scour.plans.score import StoredScores, score_plans
@@ -70,3 +73,21 @@ def test_only_boolean_words_fill_booleans(spark, value, fits):
     else:
         with pytest.raises(CleaningError):
             impute_constant(df, "b", value, widen=False)
+
+
+def test_plans_without_a_common_step_are_applied_side_by_side(spark, tmp_path):
+    spark.createDataFrame([(1, None), (2, 3.0)], "customer_id long, x double").write.parquet(str(tmp_path / "churn_profiles.parquet"))
+    steps = "array<struct<function_name:string,target_columns:array<string>,value:string>>"
+    rows = [(1, "churn_profiles", [("impute_mean", ["x"], None)]), (2, "churn_profiles", [("drop_na_rows", None, None)])]
+    spark.createDataFrame(rows, f"plan_id long, dataset string, steps {steps}").write.parquet(str(tmp_path / "cleaning_plans.parquet"))
+    both, sizes = Barrier(2, timeout=60), []
+
+    def measure(df):
+        # Each plan's step waits here until the other plan's step is measured, too.
+        if sizes:
+            both.wait()
+        sizes.append(df.count())
+        return (df.count(),)
+
+    audits = plan_jobs._audits(spark, str(tmp_path), measure)
+    assert audits == [(1, [(0, None, "read", 2), (1, "impute_mean", "applied", 2)]), (2, [(0, None, "read", 2), (1, "drop_na_rows", "applied", 1)])]
