@@ -11,6 +11,8 @@ to several sketches instead. Everything runs as Spark expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +27,12 @@ ROWS = 3
 WIDTH = 8
 #: Digests are dealt to as many small sketches as this share of them takes. One that gets
 #: stuck is tried again with other numbers of cells in a row, which deal digests to other cells.
-SHARE, WIDTHS = 10, (8, 13, 23)
+SHARE, WIDTHS = 10, (8, 16, 32)
 _ROUNDS = 16
 _CHECK_BITS = 24
+_CHECK = (1 << _CHECK_BITS) - 1
+#: Lowest of the hash bits that number a digest's cell in the first row. The next rows take bits 13 higher.
+_LOWEST = {8: _CHECK_BITS, 16: _CHECK_BITS + 3, 32: _CHECK_BITS + 7}
 
 
 def digests(text: Column) -> Column:
@@ -37,78 +42,71 @@ def digests(text: Column) -> Column:
 
 
 def _check(number: Column) -> Column:
-    return F.xxhash64(number).bitwiseAND(F.lit((1 << _CHECK_BITS) - 1))
+    return F.xxhash64(number).bitwiseAND(F.lit(_CHECK))
 
 
-def _placed(n: Column, key: Column, width: int) -> Column:
-    """A digest with its sign and the numbers of its cells."""
-    cells = [(F.pmod(F.shiftrightunsigned(key, _CHECK_BITS + 13 * r), F.lit(width)) + r * width).cast("int").alias(f"cell{r}") for r in range(ROWS)]
-    return F.struct(n.alias("n"), key.alias("key"), *cells)
+def _each_cell(width: int, cell: Callable[[Callable[[Column], Column]], Column]) -> Column:
+    """``cell`` for every cell, row by row; it gets a function that tells whether a digest belongs there."""
 
+    def row(lowest: int) -> Column:
+        places = F.array(*[F.lit(i << lowest).cast("long") for i in range(width)])
+        return F.transform(places, lambda place: cell(lambda key: key.bitwiseAND(F.lit((width - 1) << lowest)) == place))
 
-def _add(cell: Column, i: Column, placed: Column, sign: int) -> Column:
-    """The i-th cell after all of the placed digests are added to it, or taken out."""
+    return F.concat(*[row(_LOWEST[width] + 13 * r) for r in range(ROWS)])
 
-    def step(c: Column, p: Column) -> Column:
-        here = (p["cell0"] == i) | (p["cell1"] == i) | (p["cell2"] == i)
-        return F.when(here, F.struct((c["n"] + sign * p["n"]).alias("n"), c["key"].bitwiseXOR(p["key"]).alias("key"))).otherwise(c)
 
-    return F.aggregate(placed, cell, step)
+def _sums(keys: Column, width: int) -> Column:
+    """The exclusive-or of the digests in each cell."""
+    zero = F.lit(0).cast("long")
+    return _each_cell(width, lambda here: F.aggregate(keys, zero, lambda total, key: F.when(here(key), total.bitwiseXOR(key)).otherwise(total)))
 
 
-def sketch(keys: Column, width: int = WIDTH) -> Column:
+def sketch(keys: Column) -> Column:
     """Cells (n, key) of an array of digests, row by row."""
-    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"))
-    put = lambda c, p: F.struct((c["n"] + 1).alias("n"), c["key"].bitwiseXOR(p["key"]).alias("key"))
-
-    def row(placed: Column, r: int) -> Column:
-        numbers = F.sequence(F.lit(r * width), F.lit((r + 1) * width - 1))
-        return F.transform(numbers, lambda i: F.aggregate(F.filter(placed, lambda p: p[f"cell{r}"] == i), empty, put))
-
-    return bind(F.transform(keys, lambda k: _placed(F.lit(1), k, width)), lambda placed: F.concat(*[row(placed, r) for r in range(ROWS)]))
+    zero = F.lit(0).cast("long")
+    cell = lambda held: F.struct(F.size(held).alias("n"), F.aggregate(held, zero, lambda total, key: total.bitwiseXOR(key)).alias("key"))
+    return _each_cell(WIDTH, lambda here: bind(F.filter(keys, here), cell))
 
 
-def peel(a: Column, b: Column, width: int = WIDTH) -> Column:
-    """Digests that only one of two sketches holds; null if they are too many to recover."""
-    cells = F.zip_with(a, b, lambda x, y: F.struct((x["n"] - y["n"]).alias("n"), x["key"].bitwiseXOR(y["key"]).alias("key")))
-
-    def single(c: Column) -> Column:
-        return (F.abs(c["n"]) == 1) & (_check(F.shiftrightunsigned(c["key"], _CHECK_BITS)) == c["key"].bitwiseAND(F.lit((1 << _CHECK_BITS) - 1)))
+def peel(sums: Column, width: int) -> Column:
+    """The digests that add up to ``sums``; null if they are too many to recover."""
+    single = lambda c: (c != 0) & (_check(F.shiftrightunsigned(c, _CHECK_BITS)) == c.bitwiseAND(F.lit(_CHECK)))
 
     def step(s: Column, _: Column) -> Column:
         def take_out(found: Column) -> Column:
-            rest = F.transform(s["cells"], lambda c, i: _add(c, i, found, -1))
-            done = F.struct(s["cells"].alias("cells"), s["keys"].alias("keys"), F.lit(False).alias("going"))
-            return F.when(F.size(found) == 0, done).otherwise(F.struct(rest.alias("cells"), F.concat(s["keys"], found["key"]).alias("keys"), F.lit(True).alias("going")))
+            rest = F.zip_with(s["sums"], _sums(found, width), lambda c, taken: c.bitwiseXOR(taken))
+            done = F.struct(s["sums"].alias("sums"), s["keys"].alias("keys"), F.lit(False).alias("going"))
+            return F.when(F.size(found) == 0, done).otherwise(F.struct(rest.alias("sums"), F.concat(s["keys"], found).alias("keys"), F.lit(True).alias("going")))
 
-        singles = F.array_distinct(F.transform(F.filter(s["cells"], single), lambda c: _placed(c["n"], c["key"], width)))
-        return F.when(s["going"], bind(singles, take_out)).otherwise(s)
+        return F.when(s["going"], bind(F.array_distinct(F.filter(s["sums"], single)), take_out)).otherwise(s)
 
-    start = F.struct(cells.alias("cells"), F.array().cast("array<long>").alias("keys"), F.lit(True).alias("going"))
-    empty = lambda c: (c["n"] == 0) & (c["key"] == 0)
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), start, step, lambda s: F.when(F.forall(s["cells"], empty), s["keys"]))
+    start = F.struct(sums.alias("sums"), F.array().cast("array<long>").alias("keys"), F.lit(True).alias("going"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), start, step, lambda s: F.when(F.forall(s["sums"], lambda c: c == 0), s["keys"]))
 
 
 def differing(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column:
     """Digests that only one of the arrays ``a`` and ``b`` holds: by their fingerprints
-    if these suffice, else by as many sketches as the digests take."""
+    if these suffice, else by as many sketches as the digests take.
+
+    What both hold cancels in an exclusive-or, so a sketch of the digests of both is the
+    difference of their sketches."""
 
-    def deal(pair: Column, n: Column, step: Column) -> Column:
-        """``pair`` of arrays as n pairs, by the digests' check bits."""
-        of = lambda keys, i: F.filter(keys, lambda k: F.floor(k.bitwiseAND(F.lit((1 << _CHECK_BITS) - 1)) / step) % n == i)
-        return F.transform(F.sequence(F.lit(0).cast("long"), n - 1), lambda i: F.struct(of(pair["a"], i).alias("a"), of(pair["b"], i).alias("b")))
+    def deal(keys: Column, n: Column, lowest: int) -> Column:
+        """``keys`` as n arrays, by twelve of the check bits."""
+        number = lambda key: F.shiftright(key, lowest).bitwiseAND(F.lit(0xFFF)) % n
+        return F.transform(F.sequence(F.lit(0).cast("long"), n - 1), lambda i: F.filter(keys, lambda key: number(key) == i))
 
-    def compare(pair: Column) -> Column:
-        x, y = pair["a"], pair["b"]
+    def compare(keys: Column) -> Column:
         # What no sketch tells apart is compared digest by digest.
-        return F.coalesce(*[peel(sketch(x, width), sketch(y, width), width) for width in WIDTHS], F.concat(F.array_except(x, y), F.array_except(y, x)))
+        once = F.filter(keys, lambda key: F.size(F.filter(keys, lambda other: other == key)) == 1)
+        return F.coalesce(*[peel(_sums(keys, width), width) for width in WIDTHS], once)
 
     def dealt(n: Column) -> Column:
         # In two steps, so that long texts aren't read once for each sketch.
-        groups = deal(F.struct(a.alias("a"), b.alias("b")), n, F.lit(1))
-        return F.flatten(F.transform(groups, lambda group: F.flatten(F.transform(deal(group, n, n), compare))))
+        return F.flatten(F.transform(deal(F.concat(a, b), n, 0), lambda group: F.flatten(F.transform(deal(group, n, 12), compare))))
 
-    return F.coalesce(peel(sketch_a, sketch_b), bind(F.ceil(F.sqrt((F.size(a) + F.size(b) + 1) / SHARE)), dealt))
+    between = F.zip_with(sketch_a, sketch_b, lambda x, y: x["key"].bitwiseXOR(y["key"]))
+    return F.coalesce(peel(between, WIDTH), bind(F.ceil(F.sqrt((F.size(a) + F.size(b) + 1) / SHARE)), dealt))
 
 
 def likeness(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column:
