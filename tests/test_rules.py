@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scour.jobs import profiles, uploads
+from scour.operators import evaluate
 from scour.operators.evaluate import MAX_CLASSES, neg_rmse, probe
 from scour.operators.types import date_like_columns, infer_cell_types
 from scour.plans.propose import propose_plans
@@ -150,3 +151,13 @@ def test_probes_tell_what_can_be_learned(spark):
     assert abs(score("coin", features=("x",))["score"] - 0.5) < 0.12 and score("band")["score"] > 0.99
     assert -0.8 < score("y", "regression")["score"] < 0 and score("y", "regression", ("noise",))["score"] < -2
     assert "fractional" in score("y")["error"] and str(MAX_CLASSES) in score("many")["error"] and score("band", "regression")["score"] is None
+
+
+def test_forests_learn_from_large_tables_in_parts(spark, monkeypatch):
+    from pyspark.ml.classification import RandomForestClassifier
+
+    parts, fit = [], RandomForestClassifier.fit
+    monkeypatch.setattr(evaluate, "ROWS_AT_ONCE", 50)
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda self, train: parts.append(train.rdd.getNumPartitions()) or fit(self, train))
+    found = probe(spark.range(2000).coalesce(1).select("id", (F.col("id") % 9).alias("x"), (F.col("id") % 9 > 4).cast("int").alias("y")), "y", key="id")
+    assert found["score"] > 0.99 and parts == [-(-found["train_rows"] // 50)]
