@@ -86,3 +86,11 @@ def test_small_files_share_a_batch_of_first_arrivals(spark, small_files, tmp_pat
     got = dedupe_stream(spark, *small_files, str(tmp_path)).collect()
     assert sorted(r["entry_id"] for r in got) == list(range(7))
     assert len(committed(spark, str(tmp_path / "rows"))) == 1
+
+
+def test_daily_quality_stores_days_without_grouping_them(spark, tmp_path):
+    rows = spark.sql("SELECT id % 4 AS entry_id, TIMESTAMP_NTZ '2024-01-01 12:00:00' + make_dt_interval(CAST(id AS INT)) AS recorded_at FROM range(10)")
+    rows.coalesce(1).write.parquet(str(tmp_path / "in"))
+    got = daily_quality_stream(spark, str(tmp_path / "in"), rows.schema, str(tmp_path / "out"))
+    assert [r["repeats"] for r in got.orderBy("day").collect()] == [0] * 4 + [1] * 6
+    assert spark.read.parquet(*committed(spark, str(tmp_path / "out" / "first_days")).values()).count() == 10
