@@ -91,3 +91,15 @@ def test_plans_without_a_common_step_are_applied_side_by_side(spark, tmp_path):
 
     audits = plan_jobs._audits(spark, str(tmp_path), measure)
     assert audits == [(1, [(0, None, "read", 2), (1, "impute_mean", "applied", 2)]), (2, [(0, None, "read", 2), (1, "drop_na_rows", "applied", 1)])]
+
+
+def test_small_table_is_kept_in_few_partitions(spark):
+    """A step that shuffles a small table leaves it in a partition or two, so later steps don't run a task for each shuffle partition."""
+    rows = spark.range(20).selectExpr("id % 5 AS a")
+    before = spark.conf.get("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning")
+    spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "false")
+    try:
+        final, _ = apply_plan(rows, [Step("drop_duplicate_rows")])
+        assert (final.count(), final.rdd.getNumPartitions()) == (5, 1)
+    finally:
+        spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", before)
