@@ -9,6 +9,7 @@ import scour.plans.score as score_module
 from scour.jobs import plans as plan_jobs
 from scour.operators.clean import CleaningError, impute_constant
 from scour.plans.apply import apply_plan, apply_plans
+from scour.plans.replay import apply_action
 from scour.plans.score import StoredScores, score_plans
 from scour.plans.steps import Step
 
@@ -93,13 +94,22 @@ def test_plans_without_a_common_step_are_applied_side_by_side(spark, tmp_path):
     assert audits == [(1, [(0, None, "read", 2), (1, "impute_mean", "applied", 2)]), (2, [(0, None, "read", 2), (1, "drop_na_rows", "applied", 1)])]
 
 
-def test_small_table_is_kept_in_few_partitions(spark):
-    """A step that shuffles a small table leaves it in a partition or two, so later steps don't run a task for each shuffle partition."""
-    rows = spark.range(20).selectExpr("id % 5 AS a")
-    before = spark.conf.get("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning")
-    spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "false")
-    try:
-        final, _ = apply_plan(rows, [Step("drop_duplicate_rows")])
-        assert (final.count(), final.rdd.getNumPartitions()) == (5, 1)
-    finally:
-        spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", before)
+@pytest.fixture
+def fixed_partitions(spark):
+    """The session leaves kept tables in as many partitions as its shuffles have."""
+    name = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_small_table_is_kept_in_few_partitions(spark, fixed_partitions):
+    """A step that shuffles a small table leaves it in one partition, so later steps don't run a task for each shuffle partition."""
+    final, _ = apply_plan(spark.range(20).selectExpr("id % 5 AS a"), [Step("drop_duplicate_rows")])
+    assert (final.count(), final.rdd.getNumPartitions()) == (5, 1)
+
+
+def test_action_keeps_a_small_table_in_few_partitions(spark, fixed_partitions):
+    out, status, dropped = apply_action(spark.range(25).selectExpr("id % 5 AS b"), "drop_duplicate_rows", None, None)
+    assert (status, dropped, out.rdd.getNumPartitions()) == ("applied", 20, 1)
